@@ -178,3 +178,437 @@ def tally_scorer_files(spark: SparkSession, folder: str) -> DataFrame:
 def bucket_vote_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Every candidate per bucket with place and share."""
     return att.bucket_vote_breakdown(votes_per_bucket(spark, folder))
+
+
+# ---- decoding and JSON --------------------------------------------------------------
+
+def json_extract_nested(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed nested columns of every JSON object line."""
+    return decode.json_extract_nested(_lines(spark, folder))
+
+
+def json_reject_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per rejection reason."""
+    return decode.json_reject_report(_lines(spark, folder))
+
+
+def json_member_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-level members and their JSON types."""
+    return decode.json_member_profile(_lines(spark, folder))
+
+
+def reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Unusable lines set aside in a quarantine table (written, then read back)."""
+    from crowdscore.session import new_work_folder
+
+    path = new_work_folder(spark, "quarantine")
+    decode.reject_quarantine(_lines(spark, folder)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def json_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed tweet records exported as JSON lines and read back."""
+    from crowdscore.session import new_work_folder
+    from crowdscore.sources import json_lines
+
+    path = new_work_folder(spark, "json-export")
+    json_lines.write_json_lines(json_extract_nested(spark, folder), path)
+    return json_lines.read_json_lines(spark, path, json_lines.NESTED_SCHEMA)
+
+
+# ---- records -------------------------------------------------------------------------
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    from crowdscore.operators.records import tweet_records
+
+    return tweet_records(_lines(spark, folder))
+
+
+def _deduped(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
+    from crowdscore.operators.records import dedupe_tweets_by_id as dedupe
+
+    return dedupe(_records(spark, folder), *keep)
+
+
+def dedupe_tweets_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per tweet id."""
+    return _deduped(spark, folder)
+
+
+def apply_delete_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated tweets without the deleted ones."""
+    from crowdscore.operators import records
+
+    kept = records.apply_delete_notices(_deduped(spark, folder), records.delete_notice_ids(_lines(spark, folder)))
+    return kept.select("id_str", "line_id", "received_at")
+
+
+def late_tweet_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Late arrivals per UTC day."""
+    from crowdscore.operators import records
+
+    return records.late_tweet_report(_records(spark, folder))
+
+
+def top_posters(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 accounts with most tweets."""
+    from crowdscore.operators import records
+
+    return records.top_posters(_deduped(spark, folder, "user_id"), _goal_tweets(spark, folder).select("line_id"))
+
+
+# ---- saved runs ------------------------------------------------------------------------
+
+def merge_scorer_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved scorer lines upserted run by run into a bucket-keyed table; newest line wins."""
+    from crowdscore.operators import runs
+    from crowdscore.plans.upsert import VersionedTable, merge_run_batch
+    from crowdscore.session import new_work_folder
+
+    lines = table(spark, folder, "scorer_lines")
+    run_col = F.regexp_extract("source_file", r"\A(.*)/goal_scorer_definer_output", 1)
+    run_names = [r.run for r in lines.select(run_col.alias("run")).distinct().orderBy("run").collect()]
+    store = VersionedTable(spark, new_work_folder(spark, "scorer-runs"))
+    for name in run_names:
+        batch = lines.where(run_col == name)
+        merge_run_batch(store, name, runs.merge_runs(store.data(), batch))
+    return store.data()
+
+
+def scorer_run_disagreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Buckets where saved runs name different scorers."""
+    from crowdscore.operators import runs
+
+    return runs.scorer_run_disagreement(table(spark, folder, "scorer_lines"))
+
+
+def reattribute_saved_goal_tweets(spark: SparkSession, folder: str) -> DataFrame:
+    """Attribution rerun on saved goal-tweet lines with roster 2."""
+    saved = stage_files.scan_stage_tsv(table(spark, folder, "goal_tweet_lines")).withColumnRenamed("value", "text")
+    return att.attribute_scorers(saved, _roster(spark, folder, 2), keep=("bucket_key",))
+
+
+def incremental_leaderboard_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Vote counts merged day by day of arrival into a stored table; the leaderboard from the store."""
+    from crowdscore.functions.dates import utc_date
+    from crowdscore.plans.upsert import VersionedTable, leaderboard_from_counts, merge_vote_batch
+    from crowdscore.session import new_work_folder
+
+    lines = _lines(spark, folder)
+    day = utc_date(F.col("received_at"))
+    days = [r.d for r in lines.select(day.alias("d")).distinct().orderBy("d").collect()]
+    aliases = att.alias_table(_roster(spark, folder))
+    store = VersionedTable(spark, new_work_folder(spark, "vote-counts"))
+    for d in days:
+        batch = lines.where(day == F.lit(d))
+        votes = att.pick_votes(att.mention_join(detect.detect_goal_tweets(batch), aliases), aliases)
+        merge_vote_batch(store, d.isoformat(), votes)
+    return leaderboard_from_counts(store.data())
+
+
+def top_scorers_staged(spark: SparkSession, folder: str) -> DataFrame:
+    """The leaderboard as three resumable file-connected stages."""
+    from crowdscore.plans.staged import top_scorers_staged as staged
+    from crowdscore.session import new_work_folder
+
+    return staged(spark, _lines(spark, folder), _roster(spark, folder), new_work_folder(spark, "staged-run"))
+
+
+def write_goal_tweets_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Goal tweets stored partitioned by UTC day (dynamic overwrite of the days covered), read back."""
+    from crowdscore.plans.storage import write_goal_tweets_by_day as write_days
+    from crowdscore.session import new_work_folder
+
+    path = new_work_folder(spark, "goal-tweets-by-day")
+    write_days(_goal_tweets(spark, folder), path)
+    return spark.read.parquet(path)
+
+
+def write_stage_tsv(spark: SparkSession, folder: str) -> DataFrame:
+    """Bucket scorers written as 'key TAB value' lines and read back as lines."""
+    from crowdscore.session import new_work_folder
+
+    path = new_work_folder(spark, "stage-tsv")
+    stage_files.write_stage_tsv(attribute_scorers(spark, folder), "bucket_key", "scorer", path)
+    return spark.read.option("lineSep", "\n").text(path)
+
+
+# ---- official record -------------------------------------------------------------------
+
+def _scorers(spark: SparkSession, folder: str) -> DataFrame:
+    return attribute_scorers(spark, folder)
+
+
+def attribute_scorers_in_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Bucket scorers counting only players of teams on the pitch."""
+    from crowdscore.operators.official import match_windows
+
+    goal = _goal_tweets(spark, folder)
+    return att.attribute_scorers_in_match(goal, _roster(spark, folder), match_windows(table(spark, folder, "match_schedule")))
+
+
+def leaderboard_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Detected goals summed per country."""
+    from crowdscore.operators import official
+
+    return official.leaderboard_by_country(top_scorers(spark, folder), _roster(spark, folder))
+
+
+def goals_per_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Detected against official goals per match."""
+    from crowdscore.operators import official
+
+    return official.goals_per_match(
+        _scorers(spark, folder), _roster(spark, folder),
+        table(spark, folder, "match_schedule"), table(spark, folder, "official_goals"),
+    )
+
+
+def official_goal_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether and how fast each official goal was found."""
+    from crowdscore.operators import official
+
+    return official.official_goal_recall(
+        _scorers(spark, folder), table(spark, folder, "official_goals"), table(spark, folder, "match_schedule")
+    )
+
+
+def bucket_confirmation(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether an official goal explains each player bucket."""
+    from crowdscore.operators import official
+
+    return official.bucket_confirmation(
+        _scorers(spark, folder), table(spark, folder, "official_goals"), table(spark, folder, "match_schedule")
+    )
+
+
+def official_scorer_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Detected against official goals per player."""
+    from crowdscore.operators import official
+
+    return official.official_scorer_comparison(top_scorers(spark, folder), table(spark, folder, "official_goals"))
+
+
+# ---- timeline ---------------------------------------------------------------------------
+
+def _dated_records(spark: SparkSession, folder: str) -> DataFrame:
+    return _records(spark, folder).where(F.col("created").isNotNull())
+
+
+def _votes_with_time(spark: SparkSession, folder: str) -> DataFrame:
+    aliases = att.alias_table(_roster(spark, folder))
+    goal = _goal_tweets(spark, folder)
+    keep = ("bucket_key", "bucket_start", "created")
+    return att.pick_votes(att.mention_join(goal, aliases, keep), aliases, keep)
+
+
+def goal_events_merged(spark: SparkSession, folder: str) -> DataFrame:
+    """Consecutive buckets of one scorer merged into events."""
+    from crowdscore.operators import timeline
+
+    return timeline.goal_events_merged(_scorers(spark, folder))
+
+
+def sliding_window_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """Scorers over ten-minute windows sliding by five."""
+    from crowdscore.operators import timeline
+
+    return timeline.sliding_window_votes(_votes_with_time(spark, folder))
+
+
+def goal_spike_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Buckets whose goal chatter jumps above the prior hour."""
+    from crowdscore.operators import timeline
+
+    return timeline.goal_spike_buckets(_goal_tweets(spark, folder))
+
+
+def hourly_tweet_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Tweets, goal tweets and votes per hour."""
+    from crowdscore.operators import timeline
+
+    dated = decode.parse_tweets(_lines(spark, folder)).where(F.col("created").isNotNull())
+    return timeline.hourly_tweet_volume(dated, _goal_tweets(spark, folder), _votes_with_time(spark, folder))
+
+
+def tweet_volume_per_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """Tweets, goal tweets and distinct users per bucket."""
+    from crowdscore.operators import timeline
+
+    return timeline.tweet_volume_per_bucket(_dated_records(spark, folder), _goal_tweets(spark, folder).select("line_id"))
+
+
+def retweet_share_per_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of retweets in each bucket's goal chatter."""
+    from crowdscore.operators import timeline
+
+    recs = _records(spark, folder)
+    goal = detect.detect_from_tweets(recs, keep=("retweet_of",))
+    return timeline.retweet_share_per_bucket(goal)
+
+
+def keyword_hits_per_keyword(spark: SparkSession, folder: str) -> DataFrame:
+    """Tweets caught per goal word and rule."""
+    from crowdscore.operators import timeline
+
+    return timeline.keyword_hits_per_keyword(decode.parse_tweets(_lines(spark, folder)))
+
+
+def tweets_per_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Tweets, goal tweets and votes per declared language."""
+    from crowdscore.operators import timeline
+
+    return timeline.tweets_per_language(_records(spark, folder), _goal_tweets(spark, folder).select("line_id"), _votes(spark, folder))
+
+
+def vote_tier_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Surname and first-name votes and buckets won per player."""
+    from crowdscore.operators import timeline
+
+    return timeline.vote_tier_breakdown(_votes(spark, folder), _scorers(spark, folder))
+
+
+def player_mentions_per_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Three most mentioned players per match."""
+    from crowdscore.operators import timeline
+    from crowdscore.operators.official import match_hours
+
+    dated = decode.parse_tweets(_lines(spark, folder)).where(F.col("created").isNotNull())
+    flat = detect.flatten_tweets(dated)
+    aliases = att.alias_table(_roster(spark, folder))
+    votes = att.pick_votes(att.mention_join(flat, aliases, ("created",)), aliases, ("created",))
+    return timeline.player_mentions_per_match(votes, match_hours(table(spark, folder, "match_schedule")))
+
+
+# ---- labels ------------------------------------------------------------------------------
+
+def _usable_labels(spark: SparkSession, folder: str) -> DataFrame:
+    from crowdscore.operators import labels
+
+    return labels.usable_labels(table(spark, folder, "tweet_labels"))
+
+
+def detector_label_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Detector precision and recall against hand labels."""
+    from crowdscore.operators import labels
+
+    predicted = filter_goal_tweets(spark, folder).select("line_id")
+    return labels.detector_label_agreement(labels.line_verdicts(_usable_labels(spark, folder)), predicted)
+
+
+def label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines on which annotators disagree."""
+    from crowdscore.operators import labels
+
+    return labels.label_conflicts(_usable_labels(spark, folder))
+
+
+def goal_tweet_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Goal probability for every tweet from a model trained on hand labels."""
+    from crowdscore.operators import classifier, labels
+    from crowdscore.session import new_work_folder
+
+    tweets = decode.parse_tweets(_lines(spark, folder)).select("line_id", "text")
+    verdicts = labels.line_verdicts(_usable_labels(spark, folder))
+    result = classifier.train_and_score(tweets, verdicts, model_path=new_work_folder(spark, "goal-model"))
+    return result.scores
+
+
+# ---- roster audits -------------------------------------------------------------------------
+
+def roster_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Problems of every roster's records."""
+    from crowdscore.operators import roster_checks
+
+    return roster_checks.roster_validation(table(spark, folder, "roster_files"))
+
+
+def roster_alias_owners(spark: SparkSession, folder: str) -> DataFrame:
+    """Alias owners and shadowed records of roster 1."""
+    from crowdscore.operators import roster_checks
+
+    return roster_checks.roster_alias_owners(_roster(spark, folder))
+
+
+def roster_revision_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Records added and removed between rosters 1 and 2."""
+    from crowdscore.operators import roster_checks
+
+    return roster_checks.roster_revision_diff(_roster(spark, folder, 1), _roster(spark, folder, 2))
+
+
+def unreachable_roster_players(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of roster 1 that can never receive a vote."""
+    from crowdscore.operators import roster_checks
+
+    return roster_checks.unreachable_roster_players(_roster(spark, folder))
+
+
+# ---- estimates ------------------------------------------------------------------------------
+
+def approx_vote_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentiles of votes per bucket."""
+    from crowdscore.operators import estimates
+
+    return estimates.approx_vote_percentiles(bucket_winner(spark, folder))
+
+
+def approx_distinct_tweets(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct tweet ids."""
+    from crowdscore.operators import estimates
+
+    return estimates.approx_distinct_tweets(_records(spark, folder))
+
+
+def approx_distinct_users_per_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct users per bucket."""
+    from crowdscore.functions.dates import bucket_key
+    from crowdscore.operators import estimates
+
+    dated = _dated_records(spark, folder).withColumn("bucket_key", bucket_key(F.col("created")))
+    return estimates.approx_distinct_users_per_bucket(dated)
+
+
+def top_hashtags_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten most used hashtags per day."""
+    from crowdscore.operators import estimates
+
+    return estimates.top_hashtags_per_day(_deduped(spark, folder, "created", "hashtags"))
+
+
+def approx_top_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty most used hashtags over the whole stream."""
+    from crowdscore.operators import estimates
+
+    deduped = _deduped(spark, folder, "created", "hashtags").where(F.col("created").isNotNull())
+    return estimates.top_hashtags(deduped)
+
+
+def sampled_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Leaderboard estimated from a 50% sample of lines, vote threshold scaled to the sample."""
+    from crowdscore.plans.leaderboard import sampled_top_scorers
+
+    return sampled_top_scorers(_lines(spark, folder), _roster(spark, folder), fraction=0.5, seed=7)
+
+
+# ---- co-mention graph -------------------------------------------------------------------------
+
+def _comention_sets(spark: SparkSession, folder: str) -> DataFrame:
+    from crowdscore.operators import graph
+
+    tweets = _deduped(spark, folder, "text")
+    return graph.mention_sets(tweets, _roster(spark, folder))
+
+
+def player_comention_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of players in the co-mention graph."""
+    from crowdscore.operators import graph
+
+    return graph.comention_pagerank(_comention_sets(spark, folder), _roster(spark, folder))
+
+
+def comention_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of players linked by frequent joint mentions."""
+    from crowdscore.operators import graph
+
+    return graph.comention_components(_comention_sets(spark, folder))

@@ -156,3 +156,27 @@ def bucket_vote_breakdown(per_bucket: DataFrame) -> DataFrame:
         F.row_number().over(w_rank).cast("int").alias("place"),
         (F.col("votes") / F.sum("votes").over(w_all)).cast("double").alias("share"),
     )
+
+
+def attribute_scorers_in_match(
+    goal_tweets: DataFrame,
+    roster: DataFrame,
+    windows: DataFrame,
+    min_votes: int = MIN_VOTES,
+    sentinel: str = SENTINEL,
+) -> DataFrame:
+    """Bucket scorers where a tweet may only vote for players of a team playing when it was written.
+
+    windows: (match_id, country, win_start, win_end), one row per match and team.
+    Mentions are joined to the windows on the record's country (an equi-join with
+    a broadcast, fixed-size schedule) and kept when the tweet's instant lies inside.
+    """
+    keep = ("bucket_key", "bucket_start", "created")
+    aliases = alias_table(roster)
+    m = mention_join(goal_tweets, aliases, keep)
+    allowed = m.join(bounded_broadcast(windows), "country").where(
+        (F.col("created") >= F.col("win_start")) & (F.col("created") < F.col("win_end"))
+    )
+    best = allowed.groupBy("line_id", *BUCKET).agg(F.min("priority").alias("priority"))
+    votes = best.join(aliases.select("priority", F.col("display").alias("player")), "priority")
+    return elect(votes, min_votes, sentinel, keep=BUCKET)
