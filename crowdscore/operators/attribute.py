@@ -22,8 +22,12 @@ BUCKET = ("bucket_key", "bucket_start")
 
 
 def alias_table(roster: DataFrame) -> DataFrame:
-    """The roster's aliases, marked for broadcast when small, with the record's country."""
-    al = roster_aliases(roster).join(roster.select("pos", "country"), "pos")
+    """The roster's aliases, marked for broadcast when small, with the record's country.
+
+    The table is cached: it is derived from a fixed-size roster and used by several
+    joins of one job.
+    """
+    al = roster_aliases(roster).join(roster.select("pos", "country"), "pos").cache()
     return bounded_broadcast(al)
 
 

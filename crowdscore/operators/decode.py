@@ -25,35 +25,59 @@ from crowdscore.functions.json import (
 REASONS = ("malformed", "not_object", "no_text", "bad_date", "ok")
 
 
+def spread_small_input(lines: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores before parsing.
+
+    A large corpus arrives as many files and splits, and is left as it is (no
+    shuffle); a handful of big row groups would otherwise leave the costly JSON
+    parse to a few tasks.
+    """
+    if lines.isStreaming:
+        return lines
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def decode_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """Add `doc`, the parsed object of each line (null unless the line is a strict JSON object),
-    and `shape` ('malformed', 'not_object' or 'object')."""
+    and `shape` ('malformed', 'not_object' or 'object').
+
+    The parse is projected once behind a generator, so the later tests on it reuse one
+    value instead of repeating the parse in every branch.
+    """
     allow_duplicate_keys(lines.sparkSession)
-    w = wrapped_parse(F.col("value"))
+    cols = ["line_id", *keep]
+    parsed = spread_small_input(lines).select(
+        *cols, "value", F.inline(F.array(F.struct(wrapped_parse(F.col("value")).alias("w"))))
+    )
+    w = F.col("w")
     strict = F.coalesce(is_strict_json(w, F.col("value")), F.lit(False))
     v = first_value(w)
-    obj = is_object(v)
     shaped = F.struct(
-        F.when(strict & obj, v).alias("doc"),
-        F.when(~strict, "malformed")
-        .when(~obj, "not_object")
-        .otherwise("object")
-        .alias("shape"),
+        F.when(strict & is_object(v), v).alias("doc"),
+        F.when(~strict, "malformed").when(~is_object(v), "not_object").otherwise("object").alias("shape"),
     )
-    cols = ["line_id", *keep]
-    return lines.select(*cols, F.inline(F.array(shaped)))
+    return parsed.select(*cols, F.inline(F.array(shaped)))
 
 
 def classify_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """Every line with its first rejection reason ('ok' for a usable, dated tweet),
     plus text, created_at and created for the tweets."""
     d = decode_lines(lines, *keep)
-    text = string_member(F.col("doc"), "$.text")
-    created_at = string_member(F.col("doc"), "$.created_at")
-    step = d.select(
+    members = d.select(
         "line_id", *keep, "shape", "doc",
-        text.alias("text"), created_at.alias("created_at"),
-    ).select("*", parse_created_at(F.col("created_at")).alias("created"))
+        string_member(F.col("doc"), "$.text").alias("text"),
+        string_member(F.col("doc"), "$.created_at").alias("created_at"),
+    )
+    fields = F.struct(
+        F.col("text").alias("text"),
+        F.col("created_at").alias("created_at"),
+        parse_created_at(F.col("created_at")).alias("created"),
+    )
+    step = members.select("line_id", *keep, "shape", "doc", F.inline(F.array(fields)))
     reason = (
         F.when(F.col("shape") != "object", F.col("shape"))
         .when(F.col("text").isNull(), "no_text")
