@@ -42,20 +42,34 @@ def with_features(tweets: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline(feature_set: str, reg: float) -> Pipeline:
+def _featurizer(feature_set: str) -> Pipeline:
+    """Stateless feature stages (tokenize, hash, assemble); they need no fitting."""
     stages = []
     inputs = ["rule_word", "rule_score"]
     if feature_set == "rules+text":
         stages += [
             RegexTokenizer(inputCol="low", outputCol="words", pattern=r"[^\p{L}\p{Nd}_]+", minTokenLength=1),
-            HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
+            HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 12),
         ]
         inputs.append("tf")
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50))
     return Pipeline(stages=stages)
 
 
+ROWS_PER_TRAINING_PARTITION = 50_000
+
+
+def _sized(df: DataFrame, rows: int) -> DataFrame:
+    """About ROWS_PER_TRAINING_PARTITION rows per partition: iterative training runs one
+    job per iteration, so a small label set is best trained in few tasks."""
+    parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism, rows // ROWS_PER_TRAINING_PARTITION + 1))
+    return df.coalesce(parts)
+
+
+def _learner(reg: float) -> LogisticRegression:
+    return LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=20)
+
+
 def _accuracy(pred: DataFrame) -> float:
     r = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     return float(r) if r is not None else 0.0
@@ -64,39 +78,39 @@ def _accuracy(pred: DataFrame) -> float:
 def train_and_score(tweets: DataFrame, verdicts: DataFrame, model_path: str | None = None, reg: float = 0.05) -> ClassifierResult:
     """Cross-validate, refit the best feature set on all labels, and score every tweet.
 
-    tweets: (line_id, text); verdicts: (line_id, verdict boolean).
+    tweets: (line_id, text); verdicts: (line_id, verdict boolean). The labelled
+    lines are a small sample of the corpus; features are computed once per set.
     """
     feats = with_features(tweets)
-    labelled = feats.join(verdicts, "line_id").select(
+    labelled_base = feats.join(verdicts, "line_id").select(
         "*", F.col("verdict").cast("double").alias("label"), F.pmod(F.xxhash64("line_id"), F.lit(FOLDS)).alias("fold")
     ).cache()
-    rule_acc = _accuracy(labelled.select(
+    n_labelled = labelled_base.count()
+    if labelled_base.select("label").distinct().count() < 2:
+        raise ValueError("labels of both classes are needed to train")
+    rule_acc = _accuracy(labelled_base.select(
         "label", ((F.col("rule_word") + F.col("rule_score")) > 0).cast("double").alias("prediction")
     ))
     best_set, best_acc = "rules", -1.0
     for feature_set in ("rules", "rules+text"):
-        preds = []
+        featurizer = _featurizer(feature_set).fit(labelled_base)
+        labelled = _sized(featurizer.transform(labelled_base).select("line_id", "label", "fold", "features"), n_labelled).cache()
+        preds = None
         for k in range(FOLDS):
             train = labelled.where(F.col("fold") != k)
-            test = labelled.where(F.col("fold") == k)
             if train.select("label").distinct().count() < 2:
                 continue
-            preds.append(_pipeline(feature_set, reg).fit(train).transform(test).select("label", "prediction"))
-        if not preds:
-            continue
-        allp = preds[0]
-        for p in preds[1:]:
-            allp = allp.unionByName(p)
-        acc = _accuracy(allp)
+            p = _learner(reg).fit(train).transform(labelled.where(F.col("fold") == k)).select("label", "prediction")
+            preds = p if preds is None else preds.unionByName(p)
+        acc = _accuracy(preds) if preds is not None else -1.0
+        labelled.unpersist()
         if acc > best_acc:
             best_set, best_acc = feature_set, acc
-    if labelled.select("label").distinct().count() < 2:
-        raise ValueError("labels of both classes are needed to train")
-    model: PipelineModel = _pipeline(best_set, reg).fit(labelled)
+    model: PipelineModel = Pipeline(stages=[*_featurizer(best_set).getStages(), _learner(reg)]).fit(_sized(labelled_base, n_labelled))
     if model_path:
         model.write().save(model_path)
     scored = model.transform(feats).select(
         "line_id", vector_to_array("probability").getItem(1).alias("p_goal")
     ).select("line_id", "p_goal", (F.col("p_goal") >= 0.5).alias("is_goal"))
-    labelled.unpersist()
+    labelled_base.unpersist()
     return ClassifierResult(scored, best_acc, rule_acc, best_set, model_path)

@@ -4,8 +4,9 @@ Tweets are reduced to their set of mentioned records, and identical sets are
 counted once with a multiplicity, so the iterations run over distinct sets rather
 than over tweets. PageRank needs no pair list: a record's in-flow from a set is
 the set's summed out-flow minus its own, so each iteration is two joins with the
-small score table and two aggregations. Iterations are chained lazily in rounds
-and each round is checkpointed to the shared checkpoint folder.
+small score table and two aggregations, checkpointed every step to the shared
+checkpoint folder. Graphs within a bounded node count (one node per roster record)
+are solved exactly from their aggregated edge list instead.
 """
 
 from __future__ import annotations
@@ -35,38 +36,73 @@ def _membership(sets: DataFrame) -> DataFrame:
     return s.select("set_id", "mult", "k", F.explode("members").alias("pos"))
 
 
-def comention_pagerank(
-    sets: DataFrame, roster: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_rounds: int = 40, per_round: int = 10
-) -> DataFrame:
-    """PageRank over the weighted co-mention graph: one row per record with an edge (pos, player, score)."""
-    spark = sets.sparkSession
-    spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+# Largest node count solved as one dense linear system; nodes are roster records,
+# so real graphs stay far below it. Larger graphs use distributed power iteration.
+MAX_DENSE_NODES = 5000
+
+
+def _pagerank_dense(edges, damping: float):
+    """Exact fixed point of the weighted PageRank from a small edge list [(a, b, w)] (both directions)."""
+    import numpy as np
+
+    nodes = sorted({a for a, _, _ in edges})
+    index = {p: i for i, p in enumerate(nodes)}
+    n = len(nodes)
+    m = np.zeros((n, n))
+    for a, b, w in edges:
+        m[index[a], index[b]] += w
+    trans = m / m.sum(axis=1, keepdims=True)
+    system = np.eye(n) - damping * trans.T
+    scores = np.linalg.solve(system, np.full(n, (1.0 - damping) / n))
+    scores = scores / scores.sum()
+    return [(p, float(scores[index[p]])) for p in nodes]
+
+
+def _pagerank_iterative(sets: DataFrame, damping: float, tol: float, max_iter: int) -> DataFrame:
+    """Power iteration over distinct mention sets, checkpointing every step to keep plans flat."""
     mem = _membership(sets).checkpoint()
-    out_w = mem.groupBy("pos").agg(F.sum(F.col("mult") * (F.col("k") - 1)).cast("double").alias("w"))
-    out_w = out_w.checkpoint()
+    out_w = mem.groupBy("pos").agg(F.sum(F.col("mult") * (F.col("k") - 1)).cast("double").alias("w")).checkpoint()
     n = out_w.count()
-    if n == 0:
-        return spark.createDataFrame([], "pos int, player string, score double")
     base = (1.0 - damping) / n
     scores = out_w.select("pos", F.lit(1.0 / n).alias("score"))
-    for _ in range(max_rounds):
-        prev = scores
-        for _ in range(per_round):
-            x = F.broadcast(scores.join(out_w, "pos").select("pos", (F.col("score") / F.col("w")).alias("x")))
-            flows = mem.join(x, "pos")
-            set_sum = flows.groupBy("set_id").agg(F.sum("x").alias("s"))
-            inflow = flows.join(set_sum, "set_id").groupBy("pos").agg(
-                F.sum(F.col("mult") * (F.col("s") - F.col("x"))).alias("inflow")
-            )
-            scores = out_w.select("pos").join(inflow, "pos", "left").select(
-                "pos", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score")
-            )
-        scores = scores.checkpoint()
-        delta = scores.join(prev.withColumnRenamed("score", "p"), "pos").agg(
-            F.max(F.abs(F.col("score") - F.col("p")))
-        ).first()[0]
+    for _ in range(max_iter):
+        x = F.broadcast(scores.join(out_w, "pos").select("pos", (F.col("score") / F.col("w")).alias("x"))).checkpoint()
+        flows = mem.join(x, "pos")
+        set_sum = flows.groupBy("set_id").agg(F.sum("x").alias("s"))
+        inflow = flows.join(set_sum, "set_id").groupBy("pos").agg(
+            F.sum(F.col("mult") * (F.col("s") - F.col("x"))).alias("inflow")
+        )
+        new = out_w.select("pos").join(inflow, "pos", "left").select(
+            "pos", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score")
+        ).checkpoint()
+        delta = new.join(scores.withColumnRenamed("score", "p"), "pos").agg(F.max(F.abs(F.col("score") - F.col("p")))).first()[0]
+        scores = new
         if delta is not None and delta < tol:
             break
+    return scores
+
+
+def comention_pagerank(
+    sets: DataFrame, roster: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 500
+) -> DataFrame:
+    """PageRank over the weighted co-mention graph: one row per record with an edge (pos, player, score).
+
+    Edge weights are aggregated in Spark; the graph has at most one node per roster
+    record, so when its size is within MAX_DENSE_NODES the fixed point is solved
+    exactly from the aggregated edge list, else by distributed power iteration.
+    """
+    spark = sets.sparkSession
+    spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    weights = comention_weights(sets).checkpoint()
+    both = weights.unionByName(weights.select(F.col("b").alias("a"), F.col("a").alias("b"), "w"))
+    n = both.select("a").distinct().count()
+    if n == 0:
+        return spark.createDataFrame([], "pos int, player string, score double")
+    if n <= MAX_DENSE_NODES:
+        edges = [(r.a, r.b, float(r.w)) for r in both.collect()]
+        scores = spark.createDataFrame(_pagerank_dense(edges, damping), "pos int, score double")
+    else:
+        scores = _pagerank_iterative(sets, damping, tol, max_iter)
     names = roster.select("pos", "player")
     return scores.join(names, "pos").select(F.col("pos").cast("int"), "player", F.col("score").cast("double"))
 
