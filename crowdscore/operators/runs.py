@@ -49,3 +49,28 @@ def scorer_run_disagreement(lines: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("scorer")).alias("names"),
     )
     return agg.where(F.col("scorers") >= 2)
+
+
+_VALID_SCORER_LINES_SQL = """
+WITH v AS (
+  SELECT split_part(value, chr(9), 1) AS bucket_key,
+         split_part(value, chr(9), 2) AS scorer,
+         regexp_extract(source_file, '^(.*)/goal_scorer_definer_output', 1) AS run,
+         modified_at, line_id
+  FROM scorer_lines
+  WHERE strpos(value, chr(9)) > 0 AND split_part(value, chr(9), 2) <> '')
+"""
+
+# Reference SQL (DuckDB): the newest valid line per bucket.
+MERGE_SCORER_RUNS_SQL = _VALID_SCORER_LINES_SQL + """
+SELECT bucket_key, scorer, modified_at, line_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY bucket_key ORDER BY modified_at DESC, line_id DESC) AS rn FROM v)
+WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB): buckets whose valid lines name two or more scorers.
+SCORER_RUN_DISAGREEMENT_SQL = _VALID_SCORER_LINES_SQL + """
+SELECT bucket_key, CAST(count(DISTINCT run) AS BIGINT) AS runs,
+       CAST(count(DISTINCT scorer) AS BIGINT) AS scorers, list_sort(list(DISTINCT scorer)) AS names
+FROM v GROUP BY bucket_key HAVING count(DISTINCT scorer) >= 2
+"""
