@@ -201,8 +201,10 @@ def reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Unusable lines set aside in a quarantine table (written, then read back)."""
     from crowdscore.session import new_work_folder
 
+    from crowdscore.plans.storage import quarantine_and_detect
+
     path = new_work_folder(spark, "quarantine")
-    decode.reject_quarantine(_lines(spark, folder)).write.mode("errorifexists").parquet(path)
+    quarantine_and_detect(_lines(spark, folder), path)
     return spark.read.parquet(path)
 
 
@@ -254,7 +256,9 @@ def top_posters(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 accounts with most tweets."""
     from crowdscore.operators import records
 
-    return records.top_posters(_deduped(spark, folder, "user_id"), _goal_tweets(spark, folder).select("line_id"))
+    recs = _records(spark, folder).withColumn("is_goal", _goal_flag())
+    deduped = records.dedupe_tweets_by_id(recs, "user_id", "is_goal")
+    return records.top_posters(deduped)
 
 
 # ---- saved runs ------------------------------------------------------------------------
@@ -291,7 +295,7 @@ def reattribute_saved_goal_tweets(spark: SparkSession, folder: str) -> DataFrame
 def incremental_leaderboard_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Vote counts merged day by day of arrival into a stored table; the leaderboard from the store."""
     from crowdscore.functions.dates import utc_date
-    from crowdscore.plans.upsert import VersionedTable, leaderboard_from_counts, merge_vote_batch
+    from crowdscore.plans.upsert import VersionedTable, merge_vote_batch, published_leaderboard
     from crowdscore.session import new_work_folder
 
     lines = _lines(spark, folder)
@@ -303,7 +307,7 @@ def incremental_leaderboard_upsert(spark: SparkSession, folder: str) -> DataFram
         batch = lines.where(day == F.lit(d))
         votes = att.pick_votes(att.mention_join(detect.detect_goal_tweets(batch), aliases), aliases)
         merge_vote_batch(store, d.isoformat(), votes)
-    return leaderboard_from_counts(store.data())
+    return published_leaderboard(store)
 
 
 def top_scorers_staged(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,6 +395,13 @@ def official_scorer_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- timeline ---------------------------------------------------------------------------
 
+def _goal_flag():
+    """Whether a decoded tweet is a goal tweet (goal word or scoreline, and a readable date)."""
+    from crowdscore.functions.text import flatten_newlines
+
+    return detect.is_goal_tweet(flatten_newlines(F.col("text"))) & F.col("created").isNotNull()
+
+
 def _dated_records(spark: SparkSession, folder: str) -> DataFrame:
     return _records(spark, folder).where(F.col("created").isNotNull())
 
@@ -435,7 +446,8 @@ def tweet_volume_per_bucket(spark: SparkSession, folder: str) -> DataFrame:
     """Tweets, goal tweets and distinct users per bucket."""
     from crowdscore.operators import timeline
 
-    return timeline.tweet_volume_per_bucket(_dated_records(spark, folder), _goal_tweets(spark, folder).select("line_id"))
+    dated = _dated_records(spark, folder).withColumn("is_goal", _goal_flag())
+    return timeline.tweet_volume_per_bucket(dated)
 
 
 def retweet_share_per_bucket(spark: SparkSession, folder: str) -> DataFrame:
@@ -510,7 +522,9 @@ def goal_tweet_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
     tweets = decode.parse_tweets(_lines(spark, folder)).select("line_id", "text")
     verdicts = labels.line_verdicts(_usable_labels(spark, folder))
-    result = classifier.train_and_score(tweets, verdicts, model_path=new_work_folder(spark, "goal-model"))
+    model_path = new_work_folder(spark, "goal-model")
+    result = classifier.train_and_score(tweets, verdicts, model_path=model_path)
+    classifier.write_report(spark, result, f"{model_path}-report")
     return result.scores
 
 

@@ -114,3 +114,11 @@ def train_and_score(tweets: DataFrame, verdicts: DataFrame, model_path: str | No
     ).select("line_id", "p_goal", (F.col("p_goal") >= 0.5).alias("is_goal"))
     labelled_base.unpersist()
     return ClassifierResult(scored, best_acc, rule_acc, best_set, model_path)
+
+
+def write_report(spark, result: ClassifierResult, path: str) -> None:
+    """Save the cross-validated accuracy next to the keyword rule's accuracy on the same lines."""
+    spark.createDataFrame(
+        [(result.feature_set, result.cv_accuracy, result.rule_accuracy, result.model_path)],
+        "feature_set string, cv_accuracy double, rule_accuracy double, model_path string",
+    ).coalesce(1).write.mode("errorifexists").parquet(path)

@@ -86,15 +86,17 @@ def late_tweets(records: DataFrame, delay_seconds: int = 600) -> DataFrame:
     ).where(F.col("_d") > delay_seconds * 1_000_000).drop("_d")
 
 
-def top_posters(deduped: DataFrame, goal_line_ids: DataFrame, k: int = 20) -> DataFrame:
+def top_posters(deduped: DataFrame, goal_line_ids: DataFrame | None = None, k: int = 20) -> DataFrame:
     """Accounts with the most tweets (ties by user_id), with their goal tweets; first k.
 
     Counting is a partial-then-final aggregate, so the heavy live-score account
     collapses before the shuffle; the top k is taken per partition then merged.
     """
-    flagged = deduped.where(F.col("user_id").isNotNull()).join(
-        goal_line_ids.select("line_id", F.lit(1).alias("g")), "line_id", "left"
-    )
+    users = deduped.where(F.col("user_id").isNotNull())
+    if "is_goal" in deduped.columns:
+        flagged = users.withColumn("g", F.when(F.col("is_goal"), 1))
+    else:
+        flagged = users.join(goal_line_ids.select("line_id", F.lit(1).alias("g")), "line_id", "left")
     per_user = flagged.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("tweets"), F.count("g").alias("goal_tweets")
     )

@@ -81,9 +81,16 @@ def hourly_tweet_volume(dated: DataFrame, goal_tweets: DataFrame, votes: DataFra
     )
 
 
-def tweet_volume_per_bucket(dated: DataFrame, goal_line_ids: DataFrame, minutes: int = 5) -> DataFrame:
-    """Per bucket with a tweet: tweets, goal tweets and exact distinct users."""
-    flagged = dated.join(goal_line_ids.select("line_id", F.lit(1).alias("g")), "line_id", "left")
+def tweet_volume_per_bucket(dated: DataFrame, goal_line_ids: DataFrame | None = None, minutes: int = 5) -> DataFrame:
+    """Per bucket with a tweet: tweets, goal tweets and exact distinct users.
+
+    When the tweets carry an `is_goal` flag it is used directly (one pass over the
+    corpus); otherwise goal lines are given as a line_id table.
+    """
+    if "is_goal" in dated.columns:
+        flagged = dated.withColumn("g", F.when(F.col("is_goal"), 1))
+    else:
+        flagged = dated.join(goal_line_ids.select("line_id", F.lit(1).alias("g")), "line_id", "left")
     return flagged.groupBy(bucket_key(F.col("created"), minutes).alias("bucket_key")).agg(
         F.count(F.lit(1)).alias("tweets"),
         F.count("g").alias("goal_tweets"),

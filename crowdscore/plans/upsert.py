@@ -41,10 +41,14 @@ class VersionedTable:
             return set()
         return {r.batch for r in self.spark.read.parquet(f"{v}/batches").collect()}
 
-    def commit(self, data: DataFrame, batches: set[str]) -> str:
+    def commit(self, data: DataFrame, batches: set[str], derived=None) -> str:
+        """Write a new version: its data, then derived tables (name -> function of the
+        written data), then the manifest that marks it complete."""
         n = len(list_folders(self.spark, self.folder)) + 1
         path = f"{self.folder}/v-{n:06d}"
         data.write.mode("errorifexists").parquet(f"{path}/data")
+        for name, build in (derived or {}).items():
+            build(self.spark.read.parquet(f"{path}/data")).write.mode("errorifexists").parquet(f"{path}/{name}")
         manifest = self.spark.createDataFrame([(b,) for b in sorted(batches)], "batch string")
         manifest.coalesce(1).write.mode("errorifexists").parquet(f"{path}/batches")
         return path
@@ -59,10 +63,16 @@ def merge_vote_batch(store: VersionedTable, batch_id: str, batch_votes: DataFram
     current = store.data()
     rows = counts if current is None else current.unionByName(counts)
     merged = rows.groupBy("bucket_key", "player").agg(F.sum("votes").cast("bigint").alias("votes"))
-    store.commit(merged, done | {batch_id})
+    store.commit(merged, done | {batch_id}, {"leaderboard": leaderboard_from_counts})
     return True
 
 
+def published_leaderboard(store: VersionedTable) -> DataFrame | None:
+    """The leaderboard rebuilt with the newest complete version of the vote counts."""
+    v = store.latest()
+    return None if v is None else store.spark.read.parquet(f"{v}/leaderboard").orderBy("rank")
+
+
 def leaderboard_from_counts(counts: DataFrame, min_votes: int = MIN_VOTES, sentinel: str = SENTINEL) -> DataFrame:
     """The ranked leaderboard from stored vote counts per bucket and player."""
     scorers = vote_threshold(bucket_winner(counts), min_votes, sentinel)
