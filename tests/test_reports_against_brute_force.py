@@ -258,3 +258,92 @@ def test_official_comparisons(spark, folder, world):
         per_match[mid] = (sum(1 for g in goals if g.match_id == mid), det)
     got = {r.match_id: (r.official, r.detected) for r in jobs.goals_per_match(spark, folder).collect()}
     assert got == per_match
+
+
+def test_nested_extraction(spark, folder, world):
+    want = {}
+    for r in world["lines"]:
+        shape, obj = brute.decode(r.value)
+        if shape != "object":
+            continue
+        user = obj.get("user") if isinstance(obj.get("user"), dict) else {}
+        fc = user.get("followers_count")
+        fc = fc if isinstance(fc, int) and not isinstance(fc, bool) and -2**63 <= fc < 2**63 else None
+        want[r.line_id] = (_s(obj.get("id_str")), _s(user.get("id_str")), _s(user.get("screen_name")), fc, _s(obj.get("lang")))
+    got = {r.line_id: (r.id_str, r.user_id, r.screen_name, r.followers, r.lang) for r in jobs.json_extract_nested(spark, folder).collect()}
+    assert got == want
+
+
+def test_hourly_volume_and_spikes(spark, folder, world):
+    _, _, votes, _ = _scorers(spark, folder, world)
+
+    def hour(ts):
+        return ts.replace(minute=0, second=0, microsecond=0)
+
+    tweets = Counter(hour(r["created"]) for r in world["recs"].values() if r["created"] is not None)
+    goals = Counter(hour(world["recs"][lid]["created"]) for lid in world["goal"])
+    vts = Counter(hour(world["recs"][lid]["created"]) for lid in votes)
+    lo, hi = min(tweets), max(tweets)
+    want = {}
+    h = lo
+    while h <= hi:
+        want[h] = (tweets[h], goals[h], vts[h])
+        h += timedelta(hours=1)
+    got = {r.hour: (r.tweets, r.goal_tweets, r.votes) for r in jobs.hourly_tweet_volume(spark, folder).collect()}
+    assert got == want
+    per = Counter(v[1] for v in world["goal"].values())
+    spikes = {}
+    for start, n in per.items():
+        base = sum(per[start - timedelta(minutes=5 * i)] for i in range(1, 13)) / 12
+        if n >= 20 and n >= 3 * base:
+            spikes[start] = (n, base)
+    got = {r.bucket_start: (r.goal_tweets, r.baseline) for r in jobs.goal_spike_buckets(spark, folder).collect()}
+    assert got.keys() == spikes.keys()
+    for k in got:
+        assert got[k][0] == spikes[k][0] and abs(got[k][1] - spikes[k][1]) < 1e-9
+
+
+def test_retweet_share(spark, folder, world):
+    per = defaultdict(lambda: [0, 0])
+    for lid, (key, _, text) in world["goal"].items():
+        per[key][0] += 1
+        per[key][1] += text.startswith("RT @") or world["recs"][lid]["retweet_of"] is not None
+    got = {r.bucket_key: (r.goal_tweets, r.retweets) for r in jobs.retweet_share_per_bucket(spark, folder).collect()}
+    assert got == {k: tuple(v) for k, v in per.items()}
+
+
+def test_mentions_per_match(spark, folder, world):
+    recs = brute.roster_records([r.content for r in jobs.table(spark, folder, "roster_files").where("roster_id = 1").collect()][0])
+    al = brute.aliases(recs)
+    dated = {lid: (None, None, r["text"].replace("\n", " ")) for lid, r in world["recs"].items() if r["created"] is not None}
+    votes = brute.votes(dated, al)
+    sched = jobs.table(spark, folder, "match_schedule").collect()
+    want = {}
+    for m in sched:
+        lo, hi = m.kickoff - timedelta(minutes=15), m.kickoff + timedelta(minutes=150)
+        c = Counter(v[2] for lid, v in votes.items() if lo <= world["recs"][lid]["created"] < hi)
+        for i, (p, n) in enumerate(sorted(c.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:3]):
+            want[(m.match_id, i + 1)] = (p, n)
+    got = {(r.match_id, r.rank): (r.player, r.mentions) for r in jobs.player_mentions_per_match(spark, folder).collect()}
+    assert got == want
+
+
+def test_country_board_and_player_comparison(spark, folder, world):
+    scorers, _, _, recs = _scorers(spark, folder, world)
+    board = Counter(s for s, _ in scorers.values() if s != brute.SENTINEL)
+    first_country = {}
+    for _, name, country in recs:
+        first_country.setdefault(name, country)
+    per = defaultdict(lambda: [0, set()])
+    for s, g in board.items():
+        c = first_country.get(s)
+        if c is not None:
+            per[c][0] += g
+            per[c][1].add(s)
+    got = {r.country: (r.goals, r.scorers) for r in jobs.leaderboard_by_country(spark, folder).collect()}
+    assert got == {c: (g, len(s)) for c, (g, s) in per.items()}
+    official = Counter(g.player for g in jobs.table(spark, folder, "official_goals").collect() if g.kind != "own_goal")
+    players = {p for p in set(official) | set(board) if official[p] > 0 or board[p] > 0}
+    want = {p: (board[p], official[p], board[p] - official[p], 1 + sum(1 for q in players if official[q] > official[p])) for p in players}
+    got = {r.player: (r.detected, r.official, r.diff, r.official_rank) for r in jobs.official_scorer_comparison(spark, folder).collect()}
+    assert got == want
