@@ -80,18 +80,29 @@ def whole_word_pattern(words: Iterable[str]) -> str:
     return r"(?:\A|[^" + WORD_CHARS + r"])\p{Mn}*(?:" + alternatives + r")(?:[^" + WORD_CHARS + r"]|\z)"
 
 
-def has_goal_word(text: Column, words: Iterable[str] = GOAL_WORDS) -> Column:
-    """True when a goal word occurs as a whole word in the searchable region of lower(text)."""
-    return searchable_region(F.lower(text)).rlike(whole_word_pattern(words))
+def has_goal_word(text: Column, words: Iterable[str] = GOAL_WORDS, compat: bool = True) -> Column:
+    """True when a goal word occurs as a whole word in lower(text).
+
+    With compat (the default) only the searchable region counts: after the last '$'
+    and before the first line terminator. Without it the whole text is searched.
+    """
+    low = F.lower(text)
+    return (searchable_region(low) if compat else low).rlike(whole_word_pattern(words))
 
 
-def has_scoreline(text: Column) -> Column:
-    """True when the text holds a scoreline and no line terminator at all."""
-    return text.rlike(SCORELINE) & ~text.rlike("[" + TERMINATORS + "]")
+def has_scoreline(text: Column, compat: bool = True) -> Column:
+    """True when the text holds a scoreline; with compat, only if it has no line terminator."""
+    found = text.rlike(SCORELINE)
+    return found & ~text.rlike("[" + TERMINATORS + "]") if compat else found
 
 
-def name_search_text(text: Column, pairs: Iterable[tuple[str, str]] = FOLD_PAIRS) -> Column:
-    """The text the name matcher searches: cut at TAB/CR, normalized, then the searchable region."""
+def name_search_text(
+    text: Column, pairs: Iterable[tuple[str, str]] = FOLD_PAIRS, compat: bool = True
+) -> Column:
+    """The text the name matcher searches: normalized, and with compat first cut at TAB/CR
+    and then limited to the searchable region."""
+    if not compat:
+        return normalize(text, pairs)
     return searchable_region(normalize(cut_at_tab_or_cr(text), pairs))
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdscore.functions.patterns import MIN_VOTES, SENTINEL
+from crowdscore.functions.patterns import FOLD_PAIRS, MIN_VOTES, SENTINEL
 from crowdscore.functions.text import name_search_text, tokens, whole_word_in
 from crowdscore.session import bounded_broadcast
 from crowdscore.sources.roster import roster_aliases
@@ -21,18 +21,18 @@ from crowdscore.sources.roster import roster_aliases
 BUCKET = ("bucket_key", "bucket_start")
 
 
-def alias_table(roster: DataFrame) -> DataFrame:
+def alias_table(roster: DataFrame, pairs=None) -> DataFrame:
     """The roster's aliases, marked for broadcast when small, with the record's country.
 
     The table is cached: it is derived from a fixed-size roster and used by several
     joins of one job.
     """
-    al = roster_aliases(roster).join(roster.select("pos", "country"), "pos").cache()
+    al = roster_aliases(roster, pairs).join(roster.select("pos", "country"), "pos").cache()
     return bounded_broadcast(al)
 
 
 def mention_join(
-    goal_tweets: DataFrame, aliases: DataFrame, keep: Sequence[str] = BUCKET
+    goal_tweets: DataFrame, aliases: DataFrame, keep: Sequence[str] = BUCKET, pairs=FOLD_PAIRS, compat: bool = True
 ) -> DataFrame:
     """One row per goal tweet and roster alias (pos, tier) occurring in it as a whole word.
 
@@ -41,7 +41,7 @@ def mention_join(
     """
     keep = tuple(keep)
     searched = goal_tweets.select(
-        "line_id", *keep, name_search_text(F.col("text")).alias("searched")
+        "line_id", *keep, name_search_text(F.col("text"), pairs, compat).alias("searched")
     )
     exploded = searched.select(
         "line_id", *keep, "searched", F.explode(tokens(F.col("searched"))).alias("key")
@@ -126,10 +126,16 @@ def elect(
     )
 
 
-def attribute_votes(goal_tweets: DataFrame, roster: DataFrame, keep: Sequence[str] = BUCKET) -> DataFrame:
-    """Goal tweets and a roster to one vote row per voting tweet."""
-    aliases = alias_table(roster)
-    return pick_votes(mention_join(goal_tweets, aliases, keep), aliases, keep)
+def attribute_votes(
+    goal_tweets: DataFrame, roster: DataFrame, keep: Sequence[str] = BUCKET, pairs=FOLD_PAIRS, compat: bool = True
+) -> DataFrame:
+    """Goal tweets and a roster to one vote row per voting tweet.
+
+    pairs is the letter folding applied to names and text; compat=False searches
+    names in the whole normalized text.
+    """
+    aliases = alias_table(roster, pairs)
+    return pick_votes(mention_join(goal_tweets, aliases, keep, pairs, compat), aliases, keep)
 
 
 def attribute_scorers(
@@ -138,9 +144,11 @@ def attribute_scorers(
     min_votes: int = MIN_VOTES,
     sentinel: str = SENTINEL,
     keep: Sequence[str] = BUCKET,
+    pairs=FOLD_PAIRS,
+    compat: bool = True,
 ) -> DataFrame:
     """One scorer per bucket with at least one vote: keep..., scorer, votes."""
-    votes = attribute_votes(goal_tweets, roster, keep)
+    votes = attribute_votes(goal_tweets, roster, keep, pairs, compat)
     return elect(votes, min_votes, sentinel, keep)
 
 

@@ -41,9 +41,9 @@ def filter_scoreline(flat: DataFrame) -> DataFrame:
     return flat.where(has_scoreline(F.col("text")))
 
 
-def is_goal_tweet(text, words: Iterable[str] = GOAL_WORDS):
+def is_goal_tweet(text, words: Iterable[str] = GOAL_WORDS, compat: bool = True):
     """The detector's predicate on flattened text: a goal word or a scoreline."""
-    return has_goal_word(text, tuple(words)) | has_scoreline(text)
+    return has_goal_word(text, tuple(words), compat) | has_scoreline(text, compat)
 
 
 def filter_goal_tweets(flat: DataFrame, words: Iterable[str] = GOAL_WORDS) -> DataFrame:
@@ -70,10 +70,11 @@ def detect_from_tweets(
     minutes: int = BUCKET_MINUTES,
     words: Iterable[str] = GOAL_WORDS,
     keep: Iterable[str] = (),
+    compat: bool = True,
 ) -> DataFrame:
     """Goal tweets from decoded tweets (needs line_id, text, created)."""
     flat = tweets.withColumn("text", flatten_newlines(F.col("text")))
-    kept = flat.where(is_goal_tweet(F.col("text"), words) & F.col("created").isNotNull())
+    kept = flat.where(is_goal_tweet(F.col("text"), words, compat) & F.col("created").isNotNull())
     return with_bucket(kept, minutes).select(
         "line_id", "bucket_key", "bucket_start", "text", "created", *keep
     )
@@ -84,11 +85,13 @@ def detect_goal_tweets(
     minutes: int = BUCKET_MINUTES,
     words: Iterable[str] = GOAL_WORDS,
     keep: Iterable[str] = (),
+    compat: bool = True,
 ) -> DataFrame:
     """Raw lines to goal tweets: line_id, bucket_key, bucket_start, text (and created).
 
     Unparsable lines and bad dates are dropped without failing; repeated lines are
-    each kept. No shuffle: every step is row-local.
+    each kept. No shuffle: every step is row-local. compat=False searches goal words
+    and scorelines in the whole text, ignoring '$' and line terminators.
     """
     keep = tuple(keep)
-    return detect_from_tweets(parse_tweets(lines, *keep), minutes, words, keep)
+    return detect_from_tweets(parse_tweets(lines, *keep), minutes, words, keep, compat)

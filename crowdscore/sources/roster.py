@@ -79,28 +79,29 @@ def load_roster_file(spark: SparkSession, path: str, roster_id: int = 1) -> Data
     return parse_records(roster_records(content))
 
 
-def roster_name_parts(roster: DataFrame) -> DataFrame:
+def roster_name_parts(roster: DataFrame, pairs=None) -> DataFrame:
     """Display name, surname (last token) and first name (first of two or more tokens).
 
     Aliases are lower-cased and folded like tweet text; punctuation stays inside a token.
     """
     toks = F.split(F.col("player"), " ")
+    fold = (lambda c: normalize(c)) if pairs is None else (lambda c: normalize(c, pairs))
     return roster.select(
         "pos",
         F.array_join(toks, " ").alias("display"),
-        normalize(F.element_at(toks, -1)).alias("surname"),
-        F.when(F.size(toks) >= 2, normalize(toks.getItem(0))).alias("first_name"),
+        fold(F.element_at(toks, -1)).alias("surname"),
+        F.when(F.size(toks) >= 2, fold(toks.getItem(0))).alias("first_name"),
     )
 
 
-def roster_aliases(roster: DataFrame) -> DataFrame:
+def roster_aliases(roster: DataFrame, pairs=None) -> DataFrame:
     """One row per record and tier with its alias, join key and match priority.
 
     priority orders all surname matches before all first-name matches, then by
     roster position; key is the alias's first word token, the equi-join key
     against tweet tokens. Empty aliases cannot be searched for and are left out.
     """
-    parts = roster_name_parts(roster)
+    parts = roster_name_parts(roster, pairs)
     sur = parts.select(
         "pos", "display", F.lit("surname").alias("tier"), F.col("surname").alias("alias"),
         F.col("pos").cast("bigint").alias("priority"),

@@ -91,3 +91,14 @@ def test_each_goal_tweet_votes_at_most_once(spark, roster):
     votes = att.attribute_votes(detect_goal_tweets(df), roster)
     assert votes.groupBy("line_id").count().where(F.col("count") > 1).count() == 0
     assert votes.count() == 4
+
+
+def test_fold_and_compat_parameters(spark, roster):
+    df = lines_df(spark, [tweet_line("1-0 Rodríguez"), tweet_line("goal x $5 Tavo\tKowal")])
+    goal = detect_goal_tweets(df, compat=False)
+    r2 = load_roster(roster_df(spark, ["Ana RODRIGUEZ;N;F"]))
+    plain = att.attribute_votes(goal, r2).count()
+    folded = att.attribute_votes(goal, r2, pairs=(("í", "i"),)).count()
+    assert (plain, folded) == (0, 1)
+    votes = {r.line_id: r.player for r in att.attribute_votes(goal, roster, compat=False).collect()}
+    assert votes[2] == "TAVO"

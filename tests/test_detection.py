@@ -93,3 +93,10 @@ def test_unreadable_dates_drop_the_tweet(spark, created_at):
 def test_repeated_lines_are_each_kept(spark):
     v = tweet_line("goal")
     assert detect_goal_tweets(lines_df(spark, [v, v, v])).count() == 3
+
+
+def test_whole_text_search_without_compat(spark):
+    texts = ["goal $5", "a\rgoal", "1-0\rx", "x goal"]
+    df = lines_df(spark, [tweet_line(t) for t in texts])
+    kept = {r.line_id for r in detect_goal_tweets(df, compat=False).collect()}
+    assert kept == {1, 2, 3, 4}
