@@ -626,3 +626,10 @@ def comention_components(spark: SparkSession, folder: str) -> DataFrame:
     from crowdscore.operators import graph
 
     return graph.comention_components(_comention_sets(spark, folder))
+
+
+def user_session_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions of each account's dated tweets, split by ten quiet minutes."""
+    from crowdscore.operators.sessions import user_sessions
+
+    return user_sessions(_dated_records(spark, folder))
