@@ -435,11 +435,14 @@ def goal_spike_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_tweet_volume(spark: SparkSession, folder: str) -> DataFrame:
-    """Tweets, goal tweets and votes per hour."""
+    """Tweets, goal tweets and votes per hour, from one decoding of the corpus."""
+    from crowdscore.functions.dates import utc_hour
     from crowdscore.operators import timeline
 
-    dated = decode.parse_tweets(_lines(spark, folder)).where(F.col("created").isNotNull())
-    return timeline.hourly_tweet_volume(dated, _goal_tweets(spark, folder), _votes_with_time(spark, folder))
+    dated = decode.parse_tweets(_lines(spark, folder)).where(F.col("created").isNotNull()).withColumn("is_goal", _goal_flag())
+    aliases = att.alias_table(_roster(spark, folder))
+    per = att.vote_priority_per_tweet(dated.withColumn("hour", utc_hour(F.col("created"))), aliases, ("hour",))
+    return timeline.hourly_from_flags(per)
 
 
 def tweet_volume_per_bucket(spark: SparkSession, folder: str) -> DataFrame:
@@ -467,10 +470,15 @@ def keyword_hits_per_keyword(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tweets_per_language(spark: SparkSession, folder: str) -> DataFrame:
-    """Tweets, goal tweets and votes per declared language."""
-    from crowdscore.operators import timeline
-
-    return timeline.tweets_per_language(_records(spark, folder), _goal_tweets(spark, folder).select("line_id"), _votes(spark, folder))
+    """Tweets, goal tweets and votes per declared language, from one decoding of the corpus."""
+    recs = _records(spark, folder).withColumn("is_goal", _goal_flag())
+    aliases = att.alias_table(_roster(spark, folder))
+    per = att.vote_priority_per_tweet(recs, aliases, ("lang",))
+    return per.groupBy("lang").agg(
+        F.count(F.lit(1)).alias("tweets"),
+        F.count(F.when(F.col("is_goal"), 1)).alias("goal_tweets"),
+        F.count("priority").alias("votes"),
+    )
 
 
 def vote_tier_breakdown(spark: SparkSession, folder: str) -> DataFrame:

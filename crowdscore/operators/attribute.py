@@ -192,3 +192,26 @@ def attribute_scorers_in_match(
     best = allowed.groupBy("line_id", *BUCKET).agg(F.min("priority").alias("priority"))
     votes = best.join(aliases.select("priority", F.col("display").alias("player")), "priority")
     return elect(votes, min_votes, sentinel, keep=BUCKET)
+
+
+def vote_priority_per_tweet(tweets: DataFrame, aliases: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every tweet (needs line_id, text, is_goal) with the priority of its vote, null when it casts none.
+
+    Only goal tweets are searched; the alias join is a broadcast left join so tweets
+    without a vote stay, and a report can count tweets, goal tweets and votes from
+    one decoding of the corpus.
+    """
+    keep = tuple(keep)
+    searched = tweets.select(
+        "line_id", "is_goal", *keep,
+        F.when(F.col("is_goal"), name_search_text(F.col("text"))).alias("searched"),
+    )
+    exploded = searched.select(
+        "line_id", "is_goal", *keep, "searched",
+        F.explode_outer(F.when(F.col("is_goal"), tokens(F.col("searched")))).alias("key"),
+    )
+    cond = (exploded["key"] == aliases["key"]) & (
+        aliases["single_token"] | whole_word_in(exploded["searched"], aliases["alias"])
+    )
+    joined = exploded.join(aliases, cond, "left")
+    return joined.groupBy("line_id", "is_goal", *keep).agg(F.min("priority").alias("priority"))

@@ -81,6 +81,24 @@ def hourly_tweet_volume(dated: DataFrame, goal_tweets: DataFrame, votes: DataFra
     )
 
 
+def hourly_from_flags(per_tweet: DataFrame) -> DataFrame:
+    """Hourly tweets, goal tweets and votes from per-tweet rows (hour, is_goal, priority),
+    every hour from the first to the last with a tweet."""
+    counts = per_tweet.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("tweets"),
+        F.count(F.when(F.col("is_goal"), 1)).alias("goal_tweets"),
+        F.count("priority").alias("votes"),
+    )
+    span = counts.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
+    hours = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    return hours.join(counts, "hour", "left").select(
+        "hour",
+        F.coalesce("tweets", F.lit(0)).cast("bigint").alias("tweets"),
+        F.coalesce("goal_tweets", F.lit(0)).cast("bigint").alias("goal_tweets"),
+        F.coalesce("votes", F.lit(0)).cast("bigint").alias("votes"),
+    )
+
+
 def tweet_volume_per_bucket(dated: DataFrame, goal_line_ids: DataFrame | None = None, minutes: int = 5) -> DataFrame:
     """Per bucket with a tweet: tweets, goal tweets and exact distinct users.
 
