@@ -6,6 +6,7 @@ DATE = "Thu Jul 03 05:17:20 +0000 2031"
 
 
 def tweet_line(text, created_at=DATE, **extra):
+    """A tweet line made up for a test."""
     obj = {"text": text, "created_at": created_at}
     obj.update(extra)
     return json.dumps(obj, ensure_ascii=False)

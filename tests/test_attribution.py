@@ -47,7 +47,7 @@ def test_match_cases(spark, roster):
     assert _vote(spark, roster, [t for t, _ in MATCH_CASES]) == [p for _, p in MATCH_CASES]
 
 
-def test_reference_roster_cases(spark):
+def test_three_player_roster_cases(spark):
     roster = load_roster(roster_df(spark, ["Clint DEMPSEY;USA;1", "John BROOKS;USA;3", "Thomas MUELLER;GER;1"]))
     texts = ["we did not score!", "RT 2-1. Clint Dempsey, then John Brooks", "that was Mueller", "that was Müller", "that was Thomas"]
     df = lines_df(spark, [tweet_line(t if "2-1" in t else "goal " + t) for t in texts])

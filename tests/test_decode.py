@@ -9,6 +9,7 @@ from crowdscore.operators import decode
 from crowdscore.session import new_work_folder
 from crowdscore.sources import json_lines
 
+# Lines made up for the test: deliberately broken JSON, notices and odd values.
 REJECTS = [
     ('{"text":"a"', "malformed"),
     ("{'text':'a'}", "malformed"),
