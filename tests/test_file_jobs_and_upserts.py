@@ -101,3 +101,35 @@ def test_results_do_not_depend_on_partitioning_or_order(spark, data_dir):
     shuffled = lines.repartition(13).orderBy(F.rand(3))
     again = sorted(map(tuple, att.attribute_scorers(detect.detect_goal_tweets(shuffled), roster).collect()))
     assert base == again
+
+
+def test_fail_fast_reject_report(spark):
+    from crowdscore.operators.decode import RejectedLine, json_reject_report
+    from tests.helpers import lines_df
+
+    good = tweet_line("goal")
+    df = lines_df(spark, [good, "{broken", good])  # a broken line made up for the test
+    with pytest.raises(RejectedLine):
+        json_reject_report(df, fail_fast=True)
+    assert json_reject_report(lines_df(spark, [good]), fail_fast=True).where("reason = 'ok'").first().lines == 1
+
+
+def test_day_partitions_replace_only_covered_days(spark):
+    from tests.helpers import lines_df
+
+    from crowdscore.plans.storage import write_goal_tweets_by_day
+
+    path = new_work_folder(spark, "days-test")
+    first = lines_df(spark, [tweet_line("goal a", "Thu Jul 03 05:00:00 +0000 2031"), tweet_line("goal b", "Fri Jul 04 05:00:00 +0000 2031")])
+    write_goal_tweets_by_day(detect.detect_goal_tweets(first), path)
+    rerun = lines_df(spark, [tweet_line("goal c", "Fri Jul 04 06:00:00 +0000 2031")], start_id=10)
+    write_goal_tweets_by_day(detect.detect_goal_tweets(rerun), path)
+    got = sorted((str(r.day), r.text) for r in spark.read.parquet(path).collect())
+    assert got == [("2031-07-03", "goal a"), ("2031-07-04", "goal c")]
+
+
+def test_sampled_leaderboard_is_repeatable(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    a = [tuple(r) for r in jobs.sampled_leaderboard(spark, folder).collect()]
+    b = [tuple(r) for r in jobs.sampled_leaderboard(spark, folder).collect()]
+    assert a == b and a
