@@ -65,7 +65,8 @@ def load_roster(roster_files: DataFrame, roster_id: int = 1) -> DataFrame:
     )
     if chosen.limit(1).count() == 0:
         raise RosterNotFound(f"roster {roster_id} does not exist")
-    return parse_records(roster_records(chosen))
+    # a roster is a small fixed-size dimension used by several joins of one job
+    return parse_records(roster_records(chosen)).cache()
 
 
 def load_roster_file(spark: SparkSession, path: str, roster_id: int = 1) -> DataFrame:
