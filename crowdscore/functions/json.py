@@ -31,13 +31,14 @@ def wrapped_parse(value: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
 
 
-def is_strict_json(wrapped: Column, value: Column) -> Column:
-    """True when the line held exactly one JSON value and nothing after it."""
-    return (
-        F.try_variant_get(wrapped, "$[0]", "variant").isNotNull()
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-        & value.rlike(_JSON_END)
-    )
+def is_strict_json(wrapped: Column, value: Column, first: Column | None = None) -> Column:
+    """True when the line held exactly one JSON value and nothing after it.
+
+    first, when given, is the already extracted first element of the wrapped array.
+    """
+    if first is None:
+        first = F.try_variant_get(wrapped, "$[0]", "variant")
+    return first.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull() & value.rlike(_JSON_END)
 
 
 def first_value(wrapped: Column) -> Column:

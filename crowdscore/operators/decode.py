@@ -50,15 +50,15 @@ def decode_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """
     allow_duplicate_keys(lines.sparkSession)
     cols = ["line_id", *keep]
+    w = wrapped_parse(F.col("value"))
     parsed = spread_small_input(lines).select(
-        *cols, "value", F.inline(F.array(F.struct(wrapped_parse(F.col("value")).alias("w"))))
-    )
-    w = F.col("w")
-    strict = F.coalesce(is_strict_json(w, F.col("value")), F.lit(False))
-    v = first_value(w)
+        *cols, "value", F.inline(F.array(F.struct(w.alias("w"))))
+    ).select(*cols, "value", "w", F.inline(F.array(F.struct(first_value(F.col("w")).alias("v")))))
+    strict = F.coalesce(is_strict_json(F.col("w"), F.col("value"), F.col("v")), F.lit(False))
+    obj = is_object(F.col("v"))
     shaped = F.struct(
-        F.when(strict & is_object(v), v).alias("doc"),
-        F.when(~strict, "malformed").when(~is_object(v), "not_object").otherwise("object").alias("shape"),
+        F.when(strict & obj, F.col("v")).alias("doc"),
+        F.when(~strict, "malformed").when(~obj, "not_object").otherwise("object").alias("shape"),
     )
     return parsed.select(*cols, F.inline(F.array(shaped)))
 
