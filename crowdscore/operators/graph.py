@@ -36,9 +36,11 @@ def _membership(sets: DataFrame) -> DataFrame:
     return s.select("set_id", "mult", "k", F.explode("members").alias("pos"))
 
 
-# Largest node count solved as one dense linear system; nodes are roster records,
-# so real graphs stay far below it. Larger graphs use distributed power iteration.
-MAX_DENSE_NODES = 5000
+# Largest graph solved as one dense linear system on the driver: nodes are roster
+# records, so real graphs stay far below these bounds. Larger graphs use
+# distributed power iteration.
+MAX_DENSE_NODES = 2000
+MAX_DENSE_EDGES = 500_000
 
 
 def _pagerank_dense(edges, damping: float):
@@ -83,13 +85,14 @@ def _pagerank_iterative(sets: DataFrame, damping: float, tol: float, max_iter: i
 
 
 def comention_pagerank(
-    sets: DataFrame, roster: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 500
+    sets: DataFrame, roster: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 500,
+    max_dense_nodes: int = MAX_DENSE_NODES, max_dense_edges: int = MAX_DENSE_EDGES,
 ) -> DataFrame:
     """PageRank over the weighted co-mention graph: one row per record with an edge (pos, player, score).
 
     Edge weights are aggregated in Spark; the graph has at most one node per roster
-    record, so when its size is within MAX_DENSE_NODES the fixed point is solved
-    exactly from the aggregated edge list, else by distributed power iteration.
+    record, so when it is within max_dense_nodes and max_dense_edges the fixed point
+    is solved exactly from the aggregated edge list, else by distributed power iteration.
     """
     spark = sets.sparkSession
     spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
@@ -98,7 +101,7 @@ def comention_pagerank(
     n = both.select("a").distinct().count()
     if n == 0:
         return spark.createDataFrame([], "pos int, player string, score double")
-    if n <= MAX_DENSE_NODES:
+    if n <= max_dense_nodes and both.limit(max_dense_edges + 1).count() <= max_dense_edges:
         edges = [(r.a, r.b, float(r.w)) for r in both.collect()]
         scores = spark.createDataFrame(_pagerank_dense(edges, damping), "pos int, score double")
     else:
