@@ -7,9 +7,7 @@ import pytest
 from tests import brute
 
 from crowdscore import jobs
-from crowdscore.operators import attribute as att
 from crowdscore.operators import detect
-from crowdscore.sources import roster as src_roster
 
 
 def _lines(spark, folder):
