@@ -22,6 +22,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._known: tuple[str | None, set[str]] | None = None
 
     def _complete_versions(self) -> list[str]:
         return [v for v in list_folders(self.spark, self.folder)
@@ -36,10 +37,14 @@ class VersionedTable:
         return None if v is None else self.spark.read.parquet(f"{v}/data")
 
     def batches(self) -> set[str]:
+        """Batches merged into the newest complete version (re-read only when another writer
+        has committed since this object last did)."""
         v = self.latest()
-        if v is None:
-            return set()
-        return {r.batch for r in self.spark.read.parquet(f"{v}/batches").collect()}
+        if self._known is not None and self._known[0] == v:
+            return set(self._known[1])
+        done = set() if v is None else {r.batch for r in self.spark.read.parquet(f"{v}/batches").collect()}
+        self._known = (v, done)
+        return set(done)
 
     def commit(self, data: DataFrame, batches: set[str], derived=None) -> str:
         """Write a new version: its data, then derived tables (name -> function of the
@@ -51,6 +56,7 @@ class VersionedTable:
             build(self.spark.read.parquet(f"{path}/data")).write.mode("errorifexists").parquet(f"{path}/{name}")
         manifest = self.spark.createDataFrame([(b,) for b in sorted(batches)], "batch string")
         manifest.coalesce(1).write.mode("errorifexists").parquet(f"{path}/batches")
+        self._known = (path, set(batches))
         return path
 
 
