@@ -347,3 +347,76 @@ def test_country_board_and_player_comparison(spark, folder, world):
     want = {p: (board[p], official[p], board[p] - official[p], 1 + sum(1 for q in players if official[q] > official[p])) for p in players}
     got = {r.player: (r.detected, r.official, r.diff, r.official_rank) for r in jobs.official_scorer_comparison(spark, folder).collect()}
     assert got == want
+
+
+def _records_of(content):
+    import regex
+
+    recs = regex.split(r"\r\n|\r|\n", content)
+    if recs and recs[-1] == "":
+        recs = recs[:-1]
+    return recs
+
+
+def test_roster_audits(spark, folder):
+    import regex
+
+    rosters = {r.roster_id: r.content for r in jobs.table(spark, folder, "roster_files").collect()}
+    want = set()
+    for rid, content in rosters.items():
+        seen = set()
+        for i, rec in enumerate(_records_of(content), 1):
+            if rec.strip() == "":
+                want.add((rid, i, "blank"))
+                continue
+            fields = rec.split(";")
+            if len(fields) != 3:
+                want.add((rid, i, "field_count"))
+            if any(f != f.strip() or "  " in f for f in fields):
+                want.add((rid, i, "padded"))
+            name = fields[0].strip()
+            if name in seen:
+                want.add((rid, i, "duplicate_name"))
+            seen.add(name)
+    got = {(r.roster_id, r.line_no, r.problem) for r in jobs.roster_validation(spark, folder).collect()}
+    assert got == want
+
+    recs = brute.roster_records(rosters[1])
+    owners = {}
+    count = Counter()
+    for pos, name, _ in recs:
+        toks = name.split(" ")
+        pairs = [("surname", brute.normalize(toks[-1]))] + ([("first_name", brute.normalize(toks[0]))] if len(toks) >= 2 else [])
+        for tier, alias in pairs:
+            count[(alias, tier)] += 1
+            owners.setdefault((alias, tier), (pos, name))
+    surnames = {a for a, t in owners if t == "surname"}
+    want = {k: (p, n, count[k] - 1, k[1] == "first_name" and k[0] in surnames) for k, (p, n) in owners.items()}
+    got = {(r.alias, r.tier): (r.owner_pos, r.owner, r.shadowed, r.also_surname) for r in jobs.roster_alias_owners(spark, folder).collect()}
+    assert got == want
+
+    def triples(content):
+        out = set()
+        for rec in _records_of(content):
+            if rec.strip() == "":
+                continue
+            f = [regex.sub(" {2,}", " ", x.strip()) for x in rec.split(";")]
+            out.add((f[0], f[1] if len(f) > 1 else None, f[2] if len(f) > 2 else None))
+        return out
+
+    old, new = triples(rosters[1]), triples(rosters[2])
+    want = {t + ("removed",) for t in old - new} | {t + ("added",) for t in new - old}
+    got = {(r.player, r.country, r.position, r.change) for r in jobs.roster_revision_diff(spark, folder).collect()}
+    assert got == want
+
+
+def test_member_profile_on_lines(spark, folder, world):
+    kinds = {str: "string", bool: "boolean", int: "number", float: "number", dict: "object", list: "array", type(None): "null"}
+    want = Counter()
+    for r in world["lines"]:
+        shape, obj = brute.decode(r.value)
+        if shape == "object":
+            for k, v in obj.items():
+                want[(k, kinds[type(v)])] += 1
+    got = {(r.member, r.json_type): r.objects for r in jobs.json_member_profile(spark, folder).collect()}
+    assert got == dict(want)
