@@ -420,3 +420,38 @@ def test_member_profile_on_lines(spark, folder, world):
                 want[(k, kinds[type(v)])] += 1
     got = {(r.member, r.json_type): r.objects for r in jobs.json_member_profile(spark, folder).collect()}
     assert got == dict(want)
+
+
+def test_reattribute_saved_lines(spark, folder):
+    content = [r.content for r in jobs.table(spark, folder, "roster_files").where("roster_id = 2").collect()][0]
+    al = brute.aliases(brute.roster_records(content))
+    goal = {}
+    for r in jobs.table(spark, folder, "goal_tweet_lines").collect():
+        if "\t" not in r.value:
+            continue
+        key, rest = r.value.split("\t", 1)
+        text = rest.split("\t", 1)[0]
+        if text:
+            goal[r.line_id] = (key, None, text)
+    votes = brute.votes(goal, al)
+    want = brute.elect((v[0], v[2]) for v in votes.values())
+    got = {r.bucket_key: (r.scorer, r.votes) for r in jobs.reattribute_saved_goal_tweets(spark, folder).collect()}
+    assert got == want
+
+
+def test_attribution_in_match(spark, folder, world):
+    recs = brute.roster_records([r.content for r in jobs.table(spark, folder, "roster_files").where("roster_id = 1").collect()][0])
+    country = {pos: c for pos, _, c in recs}
+    sched = jobs.table(spark, folder, "match_schedule").collect()
+    al = brute.aliases(recs)
+    names = {pos: name for pos, _, name, _ in [(p, t, n, a) for p, t, a, n in al]}
+    per_line = defaultdict(list)
+    for lid, pos, tier, _ in brute.mentions(world["goal"], al):
+        ts = world["recs"][lid]["created"]
+        playing = {c for m in sched if m.kickoff - timedelta(minutes=15) <= ts < m.kickoff + timedelta(minutes=150) for c in (m.home, m.away)}
+        if country[pos] in playing:
+            per_line[lid].append((0 if tier == "surname" else 1, pos))
+    votes = [(world["goal"][lid][0], names[min(c)[1]]) for lid, c in per_line.items()]
+    want = brute.elect(votes)
+    got = {r.bucket_key: (r.scorer, r.votes) for r in jobs.attribute_scorers_in_match(spark, folder).collect()}
+    assert got == want
