@@ -1,8 +1,9 @@
 """Strict JSON decoding of raw lines with Spark's variant type.
 
-A line is parsed once into a VARIANT. It is wrapped in '[' and ']' before parsing,
-so text after the first JSON value breaks the parse or shows up as a second array
-element; either way the line is not strict JSON. Typed members are read with
+A line is parsed once into a VARIANT. It is wrapped as '[' + line + ',"\u0000"]'
+before parsing: a strict line gives exactly two elements, the second being the
+sentinel string. Text after the first JSON value either breaks the parse, closes the
+array early (no sentinel) or adds elements; in each case the line is not strict JSON. Typed members are read with
 explicit JSON type checks, so a number is never taken for a string.
 
 Repeated keys keep their last value; this needs the session setting
@@ -14,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# A JSON text ends in one of these characters, before trailing JSON white space.
-_JSON_END = r'[}\]"el0-9][ \t\n\r]*\z'
+# Second element appended to every wrapped line: the JSON string "\u0000".
+_SENTINEL_JSON = ',"\\u0000"]'
+_SENTINEL_VALUE = "\u0000"
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _NUMBER_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
@@ -27,8 +29,8 @@ def allow_duplicate_keys(spark: SparkSession) -> None:
 
 
 def wrapped_parse(value: Column) -> Column:
-    """Parse '[' + value + ']' into a VARIANT array; null when it is not JSON."""
-    return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    """Parse the line wrapped with the sentinel into a VARIANT array; null when it is not JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(_SENTINEL_JSON)))
 
 
 def is_strict_json(wrapped: Column, value: Column, first: Column | None = None) -> Column:
@@ -38,7 +40,13 @@ def is_strict_json(wrapped: Column, value: Column, first: Column | None = None)
     """
     if first is None:
         first = F.try_variant_get(wrapped, "$[0]", "variant")
-    return first.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull() & value.rlike(_JSON_END)
+    second = F.try_variant_get(wrapped, "$[1]", "variant")
+    return (
+        first.isNotNull()
+        & (F.schema_of_variant(second) == "STRING")
+        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL_VALUE))
+        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    )
 
 
 def first_value(wrapped: Column) -> Column:

@@ -19,6 +19,10 @@ REJECTS = [
     ('{"text":"a","created_at":"Thu Jul 03 05:17:20 +0000 2031"}{"b":1}', "malformed"),
     ('{"text":"a" "created_at":"x"}', "malformed"),
     ('{"text":"a","x":NaN}', "malformed"),
+    ('{"text":"a","created_at":"Thu Jul 03 05:17:20 +0000 2031"}]', "malformed"),
+    ('{"text":"a","created_at":"Thu Jul 03 05:17:20 +0000 2031"}] x}', "malformed"),
+    ('{"text":"a","created_at":"Thu Jul 03 05:17:20 +0000 2031"},1', "malformed"),
+    ('{"text":"a\\u0000","created_at":"Thu Jul 03 05:17:20 +0000 2031"}\t', "ok"),
     ('[{"text":"goal"}]', "not_object"),
     ("7", "not_object"),
     ("null", "not_object"),
