@@ -23,11 +23,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by spark.checkpoint.dir; a fresh local one only when unset."""
+    """The shared folder named by spark.checkpoint.dir.
+
+    When it is unset, a local session gets a fresh temporary folder. On a cluster that is
+    an error, as executors do not see each other's local folders.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="crowdscore-")
         spark.sparkContext.setCheckpointDir(root)
     return root
