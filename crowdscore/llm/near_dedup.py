@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from crowdscore.llm.components import connected_components
 from crowdscore.llm.tables import keep, table
-from crowdscore.llm.words import hashed_words, mix, shingles
+from crowdscore.llm.words import distinct, hashed_words, mix, shingles
 
 ROWS = 3
 # Share of pairs at the threshold that either half may miss.
@@ -35,11 +35,11 @@ def half_keys(percent: int) -> int:
     return math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** ROWS))
 
 
-def _least_hashes(distinct: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+def _least_hashes(values: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     """For each multiplier the smallest hash over the set, in blocks that bound memory."""
     best = np.full(len(multipliers), np.iinfo(np.uint64).max, dtype=np.uint64)
-    for i in range(0, len(distinct), _BLOCK):
-        np.minimum(best, (distinct[i : i + _BLOCK] * multipliers[:, None]).min(axis=1), out=best)
+    for i in range(0, len(values), _BLOCK):
+        np.minimum(best, (values[i : i + _BLOCK] * multipliers[:, None]).min(axis=1), out=best)
     return best
 
 
@@ -59,11 +59,11 @@ def sketch(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
             sizes, prints = np.zeros(n, np.int64), np.zeros((2, n), np.uint64)
             keys = np.zeros((n, 2 * side), np.uint64)
             for i, w in hashed_words(batch.column(1)):
-                distinct = np.unique(shingles(w, words))
-                sizes[i] = len(distinct)
-                if len(distinct):
-                    prints[:, i] = mix(distinct, 101).sum(), mix(distinct, 102).sum()
-                    parts = _least_hashes(distinct, multipliers).reshape(2 * side, ROWS)
+                found = distinct(shingles(w, words))
+                sizes[i] = len(found)
+                if len(found):
+                    prints[:, i] = mix(found, 101).sum(), mix(found, 102).sum()
+                    parts = _least_hashes(found, multipliers).reshape(2 * side, ROWS)
                     key = np.arange(2 * side, dtype=np.uint64)
                     for r in range(ROWS):
                         key = mix(key + parts[:, r])
@@ -90,10 +90,10 @@ def shingle_sets(docs: DataFrame, words: int = 5) -> DataFrame:
         for batch in batches:
             ids, sets = [], []
             for _, w in hashed_words(batch.column(0)):
-                distinct = np.unique(shingles(w, words))
-                if len(distinct):
-                    ids.append(mix(distinct, 101).sum().view(np.int64))
-                    sets.append(pa.array(distinct.view(np.int64)))
+                found = distinct(shingles(w, words))
+                if len(found):
+                    ids.append(mix(found, 101).sum().view(np.int64))
+                    sets.append(pa.array(found.view(np.int64)))
                 if sum(map(len, sets)) > 1 << 20:
                     yield _set_batch(ids, sets)
                     ids, sets = [], []

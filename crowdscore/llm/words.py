@@ -115,3 +115,9 @@ def shingles(words: np.ndarray, k: int) -> np.ndarray:
     for j in range(1, k):
         total = total * np.uint64(0xC2B2AE3D27D4EB4F) + words[j : len(words) - k + 1 + j]
     return mix(total, k)
+
+
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The different values, in ascending order."""
+    ordered = np.sort(hashes)
+    return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])] if len(ordered) else ordered
