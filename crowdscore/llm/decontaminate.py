@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdscore.llm.tables import table
+from crowdscore.llm.tables import keep, table
 from crowdscore.llm.words import hashed_words, shingles
 
 WORDS = 5
@@ -160,6 +160,12 @@ def _searcher(items: list[tuple[int, np.ndarray]]):
     return run
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that contain no benchmark item, with their columns. Rows without a doc_id stay."""
+    found = keep(contaminated(docs, benchmark).select("doc_id").distinct(), "contaminated")
+    return docs.join(found, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in the folder's documents."""
     return contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -178,6 +178,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
 
 
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The documents with one of each near-duplicate group, with their columns.
+
+    The smallest doc_id stays, once if its row is repeated. Rows without a doc_id stay too.
+    """
+    found = near_duplicates(docs, words, percent).where("doc_id is not null")
+    ids = keep(found.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows")), "ids")
+    rest = docs.join(ids.where("not kept").select("doc_id"), "doc_id", "left_anti")
+    if not ids.where("rows > 1").isEmpty():
+        rest = rest.where("doc_id is null").union(rest.where("doc_id is not null").dropDuplicates(["doc_id", "text"]))
+    return rest.select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the folder's documents: three-word shingles, 85% shared."""
     return near_duplicates(table(spark, folder, "documents"), words=3, percent=85)
