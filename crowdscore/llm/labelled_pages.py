@@ -69,7 +69,8 @@ def labelled_pages(count: int = 400, seed: int = 3) -> list[str]:
         others = [_other(rng, OTHER[(5 * i + k) % len(OTHER)]) for k in range(5)]
         # Now and then a long run of very short paragraphs, as in lyrics or dialogue.
         short = "".join(f"<p>{_text(rng, 1, 2)}</p>" for _ in range(200)) if i % 25 == 0 else ""
-        body = _article(rng, short + (others[0] if i % 3 == 0 else ""))
+        form = f'<form data-main="0">{rng.choice(["<p>%s</p>", "%s", "<div>%s</div>"]) % _text(rng, 1, 9)}<button>{_text(rng, 1, 1)}</button></form>'
+        body = _article(rng, short + [others[0], "", form][i % 3])
         name = MAIN[i % len(MAIN)]
         main = [
             f'<article data-main="1">{body}</article>',
@@ -79,9 +80,8 @@ def labelled_pages(count: int = 400, seed: int = 3) -> list[str]:
             f'<main data-main="1"><article class="{name}">{body}</article></main>',
         ][i % 5]
         top = rng.choice(["", f'<header data-main="0"><h2>{_text(rng, 1, 3)}</h2></header>', f'<header data-main="0"><nav>{_links(rng)}</nav></header>'])
-        form = rng.choice(["", f'<form data-main="0"><p>{_text(rng, 1, 5)}</p><button>{_text(rng, 1, 1)}</button></form>'])
         pages.append(
-            f'<html><body>{top}<nav data-main="0">{_links(rng)}</nav>{others[1]}{others[2]}{main}{others[3]}{form}'
+            f'<html><body>{top}<nav data-main="0">{_links(rng)}</nav>{others[1]}{others[2]}{main}{others[3]}{form if i % 2 else ""}'
             f'<aside data-main="0"><p>{_text(rng, 3, 30)}</p></aside>{others[4]}'
             f'<footer data-main="0"><p>{_text(rng, 2, 12)}</p>{_text(rng, 1, 8)}</footer></body></html>'
         )

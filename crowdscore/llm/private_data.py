@@ -264,6 +264,7 @@ def labelled_lines(count: int = 700, seed: int = 11) -> list[tuple[str, list[Spa
         lambda: f"{rng.randint(1, 999)},{digits(3)}.{digits(2)}",
         lambda: f"{rng.randint(1, 9)}.{rng.randint(0, 30)}.{digits(4)}",
         lambda: f"{rng.randint(1, 9)}.{digits(1)}.{digits(1)}.{digits(1)}.{digits(1)}.{digits(1)}",
+        lambda: ".".join(str(x) for x in rng.sample([rng.randint(256, 999), *rng.choices(range(256), k=3)], 4)),
         lambda: digits(rng.randint(4, 15)),
         lambda: next(x for x in iter(lambda: digits(16), "") if not passes_luhn(x)),
         lambda: "".join(rng.choices("0123456789abcdef", k=rng.randint(12, 40))),
