@@ -300,13 +300,18 @@ def incremental_leaderboard_upsert(spark: SparkSession, folder: str) -> DataFram
 
     lines = _lines(spark, folder)
     day = utc_date(F.col("received_at"))
-    days = [r.d for r in lines.select(day.alias("d")).distinct().orderBy("d").collect()]
     aliases = att.alias_table(_roster(spark, folder))
+    keep = ("bucket_key", "received_at")
+    goal = detect.detect_goal_tweets(lines, keep=("received_at",))
+    votes = att.pick_votes(att.mention_join(goal, aliases, keep), aliases, keep)
+    # The corpus is decoded once, into votes stored by day of arrival.
+    path = new_work_folder(spark, "votes-by-day")
+    votes.select("bucket_key", "player", day.alias("day")).write.partitionBy("day").parquet(path)
+    arrived = spark.read.schema("bucket_key string, player string, day date").parquet(path)
+    days = [r.d for r in lines.select(day.alias("d")).distinct().orderBy("d").collect()]
     store = VersionedTable(spark, new_work_folder(spark, "vote-counts"))
     for d in days:
-        batch = lines.where(day == F.lit(d))
-        votes = att.pick_votes(att.mention_join(detect.detect_goal_tweets(batch), aliases), aliases)
-        merge_vote_batch(store, d.isoformat(), votes)
+        merge_vote_batch(store, d.isoformat(), arrived.where(F.col("day") == F.lit(d)))
     return published_leaderboard(store)
 
 
@@ -325,16 +330,16 @@ def write_goal_tweets_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
     path = new_work_folder(spark, "goal-tweets-by-day")
     write_days(_goal_tweets(spark, folder), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select("line_id", "day", "bucket_key", "bucket_start", "text")
 
 
 def write_stage_tsv(spark: SparkSession, folder: str) -> DataFrame:
-    """Bucket scorers written as 'key TAB value' lines and read back as lines."""
+    """Goals per saved scorer written as 'scorer TAB goals' lines, and those lines read back."""
     from crowdscore.session import new_work_folder
 
     path = new_work_folder(spark, "stage-tsv")
-    stage_files.write_stage_tsv(attribute_scorers(spark, folder), "bucket_key", "scorer", path)
-    return spark.read.option("lineSep", "\n").text(path)
+    stage_files.write_stage_tsv(tally_scorer_files(spark, folder), "scorer", "goals", path)
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
 # ---- official record -------------------------------------------------------------------
@@ -637,7 +642,7 @@ def comention_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_session_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    """Sessions of each account's dated tweets, split by ten quiet minutes."""
+    """Sessions of each account's dated tweets, each tweet id once, split by ten quiet minutes."""
     from crowdscore.operators.sessions import user_sessions
 
-    return user_sessions(_dated_records(spark, folder))
+    return user_sessions(_deduped(spark, folder, "user_id", "created"))

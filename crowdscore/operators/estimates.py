@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from crowdscore.functions.dates import utc_date
 from crowdscore.operators.timeline import top_per_group
 
-# Sketch size of the distinct-count estimators: 2^14 registers, about 0.8% standard error.
+# Sketch size of the distinct counts per bucket: 2^14 registers, about 0.8% standard error.
 HLL_LG_K = 14
+# The one count over everything can afford 2^17 registers, about 0.3%.
+HLL_LG_K_TOTAL = 17
 
 
 def approx_distinct_tweets(records: DataFrame) -> DataFrame:
     """Estimated number of distinct tweet ids, from mergeable HyperLogLog sketches."""
     return records.where(F.col("id_str").isNotNull()).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("id_str", HLL_LG_K)).cast("bigint").alias("tweets_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("id_str", HLL_LG_K_TOTAL)).cast("bigint").alias("tweets_est")
     )
 
 

@@ -80,8 +80,8 @@ def _pagerank_iterative(sets: DataFrame, damping: float, tol: float, max_iter: i
         delta = new.join(scores.withColumnRenamed("score", "p"), "pos").agg(F.max(F.abs(F.col("score") - F.col("p")))).first()[0]
         scores = new
         if delta is not None and delta < tol:
-            break
-    return scores
+            return scores
+    raise RuntimeError(f"PageRank has not converged after {max_iter} steps")
 
 
 def comention_pagerank(
@@ -118,7 +118,7 @@ def comention_weights(sets: DataFrame) -> DataFrame:
     return a.join(b, "set_id").where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.sum("mult").alias("w"))
 
 
-def comention_components(sets: DataFrame, min_weight: int = 5, max_iter: int = 100) -> DataFrame:
+def comention_components(sets: DataFrame, min_weight: int = 5) -> DataFrame:
     """Connected components of records linked by at least min_weight joint mentions.
 
     Label propagation: every node takes the smallest label among itself and its
@@ -130,7 +130,8 @@ def comention_components(sets: DataFrame, min_weight: int = 5, max_iter: int = 1
     links = comention_weights(sets).where(F.col("w") >= min_weight).select("a", "b")
     edges = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
     labels = edges.select(F.col("a").alias("pos")).distinct().select("pos", F.col("pos").alias("label")).checkpoint()
-    for _ in range(max_iter):
+    changed = 1
+    while changed:
         offers = edges.join(labels.withColumnRenamed("pos", "b").withColumnRenamed("label", "l"), "b").select(
             F.col("a").alias("pos"), "l"
         )
@@ -139,8 +140,6 @@ def comention_components(sets: DataFrame, min_weight: int = 5, max_iter: int = 1
         ).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "old"), "pos").where(F.col("label") != F.col("old")).count()
         labels = new
-        if changed == 0:
-            break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("pos").cast("int"), F.col("label").cast("int").alias("component"), F.col("size").cast("bigint")

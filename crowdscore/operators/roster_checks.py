@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crowdscore.operators.attribute import alias_table, mention_join, pick_votes
 from crowdscore.sources.roster import roster_name_parts, roster_records
 
 
@@ -59,17 +60,16 @@ def roster_revision_diff(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def unreachable_roster_players(roster: DataFrame) -> DataFrame:
-    """Records that can never win a vote: their surname belongs to an earlier record and their
-    first name is missing, belongs to an earlier record, or is some record's surname."""
-    owners = roster_alias_owners(roster)
-    sur_own = owners.where(F.col("tier") == "surname").select(F.col("alias").alias("surname"), F.col("owner_pos").alias("sur_owner"))
-    first_own = owners.where(F.col("tier") == "first_name").select(
-        F.col("alias").alias("first_name"), F.col("owner_pos").alias("first_owner"), "also_surname"
-    )
+    """Records that can never win a vote: pos and player.
+
+    Each record's surname and first name stand as a text of their own, and go through the
+    same matching as tweets. More words could only add competitors, so a record that gets
+    neither vote gets none.
+    """
     parts = roster_name_parts(roster)
-    j = parts.join(sur_own, "surname", "left").join(first_own, "first_name", "left")
-    by_surname = F.col("sur_owner") == F.col("pos")
-    by_first = (F.col("first_owner") == F.col("pos")) & ~F.coalesce("also_surname", F.lit(False))
-    return j.where(~by_surname & ~F.coalesce(by_first, F.lit(False))).select(
-        "pos", F.col("display").alias("player"), "surname", "first_name"
-    )
+    texts = parts.select("pos", "display", F.explode(F.array("surname", "first_name")).alias("text")).where("text is not null")
+    named = texts.select(F.xxhash64("pos", "text").alias("line_id"), F.col("pos").alias("own"), "text")
+    aliases = alias_table(roster)
+    votes = pick_votes(mention_join(named, aliases, ("own",)), aliases, ("own",))
+    reached = votes.where("own = pos").select("pos").distinct()
+    return parts.join(reached, "pos", "left_anti").select("pos", F.col("display").alias("player"))

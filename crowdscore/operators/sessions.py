@@ -1,9 +1,9 @@
 """User sessions: a user's tweets split wherever ten quiet minutes pass, to spot bursts and bots.
 
-A single account may post a large share of the stream, so no window runs over a
-user's whole history. Tweets are cut into (user, hour) chunks; windows run inside a
-chunk, and only one summary row per chunk (bounded by the time span, not by tweet
-volume) carries the previous tweet and the open session across chunk boundaries.
+A single account may post a large share of the stream, so no window runs over tweets.
+They are first counted in slots as long as the quiet time: two tweets of one slot are
+always in one session, so only a slot's first and last instant matter. The windows run
+over slots, whose number per user is bounded by the time span.
 """
 
 from __future__ import annotations
@@ -11,46 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdscore.functions.dates import utc_hour
-
 
 def user_sessions(tweets: DataFrame, gap_minutes: int = 10) -> DataFrame:
-    """Sessions of (user_id, created) tweets: user_id, session_start, session_end, tweets, per_minute.
+    """Sessions of (user_id, created) tweets: user_id, session_start, session_end, tweets.
 
     A tweet starts a session when the same user's previous tweet is more than
-    gap_minutes earlier, or there is none. Tweets at the same instant belong together.
+    gap_minutes earlier, or there is none. Tweets without a user or date are left out.
     """
-    gap_us = gap_minutes * 60 * 1_000_000
-    t = tweets.where(F.col("user_id").isNotNull() & F.col("created").isNotNull()).select(
-        "user_id", F.unix_micros("created").alias("ts"), utc_hour(F.col("created")).alias("chunk")
-    )
-    # per chunk: first and last instant
-    chunks = t.groupBy("user_id", "chunk").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    w_user = Window.partitionBy("user_id").orderBy("chunk")
-    chunks = chunks.select("*", F.lag("last_ts").over(w_user).alias("prev_chunk_last"))
-
-    # inside each chunk: previous instant and session-start flags
-    w_chunk = Window.partitionBy("user_id", "chunk").orderBy("ts")
-    t = t.join(chunks.select("user_id", "chunk", "prev_chunk_last"), ["user_id", "chunk"])
-    prev = F.coalesce(F.lag("ts").over(w_chunk), F.col("prev_chunk_last"))
-    flagged = t.select("user_id", "chunk", "ts", F.when(prev.isNull() | (F.col("ts") - prev > gap_us), F.col("ts")).alias("start"))
-
-    # the session open at each chunk's end, carried forward over chunks
-    last_start = flagged.groupBy("user_id", "chunk").agg(F.max("start").alias("chunk_last_start"))
-    carried = last_start.select(
-        "user_id", "chunk",
-        F.max("chunk_last_start").over(w_user.rowsBetween(Window.unboundedPreceding, -1)).alias("open_before"),
-    )
-    running = F.max("start").over(w_chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    assigned = flagged.join(carried, ["user_id", "chunk"]).select(
-        "user_id", "ts", F.coalesce(running, F.col("open_before")).alias("session")
-    )
-    s = assigned.groupBy("user_id", "session").agg(F.max("ts").alias("end"), F.count(F.lit(1)).alias("tweets"))
-    minutes = F.greatest((F.col("end") - F.col("session")) / 60_000_000, F.lit(1.0))
-    return s.select(
-        "user_id",
-        F.timestamp_micros("session").alias("session_start"),
-        F.timestamp_micros("end").alias("session_end"),
-        F.col("tweets").cast("bigint").alias("tweets"),
-        (F.col("tweets") / minutes).alias("per_minute"),
+    gap = gap_minutes * 60 * 1_000_000
+    at = F.unix_micros("created")
+    slots = (
+        tweets.where(F.col("user_id").isNotNull() & F.col("created").isNotNull())
+        .groupBy("user_id", F.floor(at / gap).alias("slot"))
+        .agg(F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("n"))
     )
+    by_time = Window.partitionBy("user_id").orderBy("slot")
+    before = F.lag("last").over(by_time)
+    begins = F.when(before.isNull() | (F.col("first") - before > gap), 1).otherwise(0)
+    numbered = slots.withColumn("begins", begins).withColumn("session", F.sum("begins").over(by_time))
+    return numbered.groupBy("user_id", "session").agg(
+        F.timestamp_micros(F.min("first")).alias("session_start"),
+        F.timestamp_micros(F.max("last")).alias("session_end"),
+        F.sum("n").alias("tweets"),
+    ).drop("session")

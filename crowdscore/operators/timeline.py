@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdscore.functions.dates import bucket_key, utc_hour
+from crowdscore.functions.dates import bucket_key, bucket_start, utc_hour
 from crowdscore.functions.patterns import GOAL_WORDS, MIN_VOTES, SENTINEL
 from crowdscore.functions.text import flatten_newlines, has_goal_word, has_scoreline
 from crowdscore.operators.attribute import elect
@@ -66,21 +66,6 @@ def goal_spike_buckets(goal_tweets: DataFrame, min_tweets: int = 20, factor: flo
     return out.where(F.col("goal_tweets") >= F.lit(factor) * F.col("baseline"))
 
 
-def hourly_tweet_volume(dated: DataFrame, goal_tweets: DataFrame, votes: DataFrame) -> DataFrame:
-    """Tweets, goal tweets and votes per UTC hour, every hour from the first to the last with a tweet."""
-    t = dated.groupBy(utc_hour(F.col("created")).alias("hour")).agg(F.count(F.lit(1)).alias("tweets"))
-    g = goal_tweets.groupBy(utc_hour(F.col("created")).alias("hour")).agg(F.count(F.lit(1)).alias("goal_tweets"))
-    v = votes.groupBy(utc_hour(F.col("created")).alias("hour")).agg(F.count(F.lit(1)).alias("votes"))
-    span = t.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-    hours = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    return hours.join(t, "hour", "left").join(g, "hour", "left").join(v, "hour", "left").select(
-        "hour",
-        F.coalesce("tweets", F.lit(0)).cast("bigint").alias("tweets"),
-        F.coalesce("goal_tweets", F.lit(0)).cast("bigint").alias("goal_tweets"),
-        F.coalesce("votes", F.lit(0)).cast("bigint").alias("votes"),
-    )
-
-
 def hourly_from_flags(per_tweet: DataFrame) -> DataFrame:
     """Hourly tweets, goal tweets and votes from per-tweet rows (hour, is_goal, priority),
     every hour from the first to the last with a tweet."""
@@ -109,7 +94,9 @@ def tweet_volume_per_bucket(dated: DataFrame, goal_line_ids: DataFrame | None =
         flagged = dated.withColumn("g", F.when(F.col("is_goal"), 1))
     else:
         flagged = dated.join(goal_line_ids.select("line_id", F.lit(1).alias("g")), "line_id", "left")
-    return flagged.groupBy(bucket_key(F.col("created"), minutes).alias("bucket_key")).agg(
+    return flagged.groupBy(
+        bucket_key(F.col("created"), minutes).alias("bucket_key"), bucket_start(F.col("created"), minutes).alias("bucket_start")
+    ).agg(
         F.count(F.lit(1)).alias("tweets"),
         F.count("g").alias("goal_tweets"),
         F.countDistinct("user_id").alias("users"),
@@ -140,25 +127,16 @@ def keyword_hits_per_keyword(tweets: DataFrame, words=GOAL_WORDS) -> DataFrame:
     return counts.select(F.inline(pairs))
 
 
-def tweets_per_language(records: DataFrame, goal_line_ids: DataFrame, votes: DataFrame) -> DataFrame:
-    """Per declared language: tweets, goal tweets and votes."""
-    g = goal_line_ids.select("line_id", F.lit(1).alias("g"))
-    v = votes.select("line_id", F.lit(1).alias("v"))
-    flagged = records.join(g, "line_id", "left").join(v, "line_id", "left")
-    return flagged.groupBy("lang").agg(
-        F.count(F.lit(1)).alias("tweets"), F.count("g").alias("goal_tweets"), F.count("v").alias("votes")
-    )
-
-
 def vote_tier_breakdown(votes: DataFrame, scorers: DataFrame) -> DataFrame:
-    """Per player: votes by surname, votes by first name, and buckets won."""
+    """Per player: all votes, those by surname, those by first name, and buckets won."""
     per = votes.groupBy("player").agg(
+        F.count(F.lit(1)).alias("votes"),
         F.count(F.when(F.col("tier") == "surname", 1)).alias("surname_votes"),
         F.count(F.when(F.col("tier") == "first_name", 1)).alias("first_name_votes"),
     )
     won = scorers.groupBy(F.col("scorer").alias("player")).agg(F.count(F.lit(1)).alias("buckets_won"))
     return per.join(won, "player", "left").select(
-        "player", "surname_votes", "first_name_votes",
+        "player", "votes", "surname_votes", "first_name_votes",
         F.coalesce("buckets_won", F.lit(0)).cast("bigint").alias("buckets_won"),
     )
 

@@ -86,9 +86,11 @@ def leaderboard_from_counts(counts: DataFrame, min_votes: int = MIN_VOTES, senti
 
 
 def merge_run_batch(store: VersionedTable, batch_id: str, merged: DataFrame) -> bool:
-    """Commit a merged scorer table for a run unless that run was merged before."""
+    """Commit a merged scorer table for a run; False if the run had been merged before.
+
+    The merge keeps the newest line per bucket, so a run that arrives again changes
+    nothing, and one that arrives in parts is complete after its last part.
+    """
     done = store.batches()
-    if batch_id in done:
-        return False
     store.commit(merged, done | {batch_id})
-    return True
+    return batch_id not in done

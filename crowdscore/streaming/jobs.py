@@ -67,7 +67,8 @@ def publish_epochs(output: str):
         path = f"{output.rstrip('/')}/epoch-{batch_id:012d}"
         if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
             return
-        df.write.mode("errorifexists").parquet(path)
+        # A crash may have left this epoch half written.
+        df.write.mode("overwrite").parquet(path)
 
     return publish
 
@@ -99,7 +100,9 @@ def bucket_scorer_stream(
     dated = with_bucket(tweets.withColumn("text", flatten_newlines(F.col("text"))), minutes)
     # The goal test is tied to the event-time column so the optimizer keeps it above
     # the watermark rather than pushing it below.
-    watermarked = dated.withWatermark("bucket_start", lateness)
+    # A bucket closes by its start, so the delay holds its width too: it stays open for
+    # every tweet that comes at most `lateness` after the bucket's end.
+    watermarked = dated.withWatermark("bucket_start", f"{lateness} {minutes * 60} seconds")
     goal = watermarked.where(
         F.when(F.col("bucket_start").isNotNull(), is_goal_tweet(F.col("text"))).otherwise(F.lit(False))
     )
