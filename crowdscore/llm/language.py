@@ -86,11 +86,12 @@ def train(texts: list[str], langs: list[str], seed: int = 5) -> tuple[list[str],
         taken = [k for k, (i, _) in enumerate(owners) if k < 2 or owners[k - 2][0] != i]
         rows.append(_normal(block[taken]).astype(np.float16))
         own += [of[owners[k][0]] for k in taken]
-    x, own = np.concatenate(rows).astype(np.float32), np.array(own)
-    marks = x[np.concatenate([rng.permutation(np.flatnonzero(own == c))[: -(-LANDMARKS // len(names))] for c in range(len(names))])]
+    x, own = np.concatenate(rows), np.array(own)
+    marks = x[np.concatenate([rng.permutation(np.flatnonzero(own == c))[: -(-LANDMARKS // len(names))] for c in range(len(names))])].astype(np.float32)
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     root = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
-    z = (x @ marks.T) @ root
+    # Block by block, as single precision for all rows at once would take the most memory.
+    z = np.concatenate([(x[i : i + 256].astype(np.float32) @ marks.T) @ root for i in range(0, len(x), 256)])
     share = np.bincount(own, minlength=len(names)) / len(own)
     weight = 1 / share[own] / len(own)
     goal = np.where(own[:, None] == np.arange(len(names)), 1.0, -1.0)
