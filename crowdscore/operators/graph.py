@@ -1,12 +1,9 @@
 """The co-mention graph of players: PageRank centrality and clusters of frequent joint mentions.
 
 Tweets are reduced to their set of mentioned records, and identical sets are
-counted once with a multiplicity, so the iterations run over distinct sets rather
-than over tweets. PageRank needs no pair list: a record's in-flow from a set is
-the set's summed out-flow minus its own, so each iteration is two joins with the
-small score table and two aggregations, checkpointed every step to the shared
-checkpoint folder. Graphs within a bounded node count (one node per roster record)
-are solved exactly from their aggregated edge list instead.
+counted once with a multiplicity, so pairs are made of distinct sets rather than of
+tweets. Both iterations run distributed over the weighted pairs, with checkpoints in
+the shared folder.
 """
 
 from __future__ import annotations
@@ -36,78 +33,56 @@ def _membership(sets: DataFrame) -> DataFrame:
     return s.select("set_id", "mult", "k", F.explode("members").alias("pos"))
 
 
-# Largest graph solved as one dense linear system on the driver: nodes are roster
-# records, so real graphs stay far below these bounds. Larger graphs use
-# distributed power iteration.
-MAX_DENSE_NODES = 2000
-MAX_DENSE_EDGES = 500_000
-
-
-def _pagerank_dense(edges, damping: float):
-    """Exact fixed point of the weighted PageRank from a small edge list [(a, b, w)] (both directions)."""
-    import numpy as np
-
-    nodes = sorted({a for a, _, _ in edges})
-    index = {p: i for i, p in enumerate(nodes)}
-    n = len(nodes)
-    m = np.zeros((n, n))
-    for a, b, w in edges:
-        m[index[a], index[b]] += w
-    trans = m / m.sum(axis=1, keepdims=True)
-    system = np.eye(n) - damping * trans.T
-    scores = np.linalg.solve(system, np.full(n, (1.0 - damping) / n))
-    scores = scores / scores.sum()
-    return [(p, float(scores[index[p]])) for p in nodes]
-
-
-def _pagerank_iterative(sets: DataFrame, damping: float, tol: float, max_iter: int) -> DataFrame:
-    """Power iteration over distinct mention sets, checkpointing every step to keep plans flat."""
-    mem = _membership(sets).checkpoint()
-    out_w = mem.groupBy("pos").agg(F.sum(F.col("mult") * (F.col("k") - 1)).cast("double").alias("w")).checkpoint()
-    n = out_w.count()
-    base = (1.0 - damping) / n
-    scores = out_w.select("pos", F.lit(1.0 / n).alias("score"))
-    for _ in range(max_iter):
-        x = F.broadcast(scores.join(out_w, "pos").select("pos", (F.col("score") / F.col("w")).alias("x"))).checkpoint()
-        flows = mem.join(x, "pos")
-        set_sum = flows.groupBy("set_id").agg(F.sum("x").alias("s"))
-        inflow = flows.join(set_sum, "set_id").groupBy("pos").agg(
-            F.sum(F.col("mult") * (F.col("s") - F.col("x"))).alias("inflow")
-        )
-        new = out_w.select("pos").join(inflow, "pos", "left").select(
-            "pos", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score")
-        ).checkpoint()
-        delta = new.join(scores.withColumnRenamed("score", "p"), "pos").agg(F.max(F.abs(F.col("score") - F.col("p")))).first()[0]
-        scores = new
-        if delta is not None and delta < tol:
-            return scores
-    raise RuntimeError(f"PageRank has not converged after {max_iter} steps")
+# Steps of the PageRank iteration between two checkpoints.
+STEPS_PER_CHECKPOINT = 5
 
 
 def comention_pagerank(
-    sets: DataFrame, roster: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 500,
-    max_dense_nodes: int = MAX_DENSE_NODES, max_dense_edges: int = MAX_DENSE_EDGES,
+    sets: DataFrame, roster: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_steps: int = 500
 ) -> DataFrame:
     """PageRank over the weighted co-mention graph: one row per record with an edge (pos, player, score).
 
-    Edge weights are aggregated in Spark; the graph has at most one node per roster
-    record, so when it is within max_dense_nodes and max_dense_edges the fixed point
-    is solved exactly from the aggregated edge list, else by distributed power iteration.
+    Joint mentions go both ways, so the iteration has real eigenvalues within +-damping and
+    Chebyshev acceleration applies: each step also uses the scores before the last ones, and
+    some 50 steps do what plain iteration needs 170 for. Raises if scores still change by
+    tol or more after max_steps.
     """
     spark = sets.sparkSession
     spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     weights = comention_weights(sets).checkpoint()
     both = weights.unionByName(weights.select(F.col("b").alias("a"), F.col("a").alias("b"), "w"))
-    n = both.select("a").distinct().count()
+    out = both.groupBy("a").agg(F.sum("w").alias("out")).checkpoint()
+    n = out.count()
     if n == 0:
         return spark.createDataFrame([], "pos int, player string, score double")
-    if n <= max_dense_nodes and both.limit(max_dense_edges + 1).count() <= max_dense_edges:
-        edges = [(r.a, r.b, float(r.w)) for r in both.collect()]
-        scores = spark.createDataFrame(_pagerank_dense(edges, damping), "pos int, score double")
-    else:
-        scores = _pagerank_iterative(sets, damping, tol, max_iter)
-    names = roster.select("pos", "player")
-    return scores.join(names, "pos").select(F.col("pos").cast("int"), "player", F.col("score").cast("double"))
+    # Each node also has an edge to itself that carries its own scores to the next step.
+    edges = (
+        both.join(out, "a").select("a", "b", (F.col("w") / F.col("out")).alias("share"), F.lit(0.0).alias("own"))
+        .unionByName(out.select("a", F.col("a").alias("b"), F.lit(0.0).alias("share"), F.lit(1.0).alias("own")))
+        .repartition("a").checkpoint()
+    )
+    scores = out.select(F.col("a").alias("pos"), F.lit(1.0 / n).alias("now"), F.lit(0.0).alias("before"))
+    pull = 1.0
+    for step in range(1, max_steps + 1):
+        sums = edges.join(scores, F.col("a") == F.col("pos")).groupBy("b").agg(
+            F.sum(F.col("share") * F.col("now")).alias("inflow"),
+            F.sum(F.col("own") * F.col("now")).alias("now"),
+            F.sum(F.col("own") * F.col("before")).alias("before"),
+        )
+        plain = F.lit((1.0 - damping) / n) + F.lit(damping) * F.col("inflow")
+        scores = sums.select(
+            F.col("b").alias("pos"),
+            (F.lit(pull) * (plain - F.col("before")) + F.col("before")).alias("now"),
+            F.col("now").alias("before"),
+        )
+        pull = 1 / (1 - damping**2 / 2) if step == 1 else 1 / (1 - damping**2 * pull / 4)
+        if step % STEPS_PER_CHECKPOINT == 0:
+            scores = scores.checkpoint()
+            if scores.agg(F.max(F.abs(F.col("now") - F.col("before")))).first()[0] < tol:
+                return scores.join(roster.select("pos", "player"), "pos").select(
+                    F.col("pos").cast("int"), "player", F.col("now").alias("score")
+                )
+    raise RuntimeError(f"PageRank has not converged after {max_steps} steps")
 
 
 def comention_weights(sets: DataFrame) -> DataFrame:

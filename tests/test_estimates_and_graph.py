@@ -80,9 +80,9 @@ def test_pagerank_and_components_small_graph(spark):
     for k in want:
         assert abs(got[k] - want[k]) < 1e-9
     assert abs(sum(got.values()) - 1) < 1e-9
-    iterative = {r.pos: r.score for r in graph.comention_pagerank(df, roster, max_dense_nodes=0, tol=1e-13).collect()}
-    for k in want:
-        assert abs(iterative[k] - want[k]) < 1e-9
+    with pytest.raises(RuntimeError):
+        graph.comention_pagerank(df, roster, max_steps=5)
+    assert graph.comention_pagerank(df.limit(0), roster).count() == 0
     comps = {r.pos: (r.component, r.size) for r in graph.comention_components(df, 5).collect()}
     assert comps == {1: (1, 2), 2: (1, 2), 4: (4, 2), 5: (4, 2), 7: (7, 2), 8: (7, 2)}
 
