@@ -110,7 +110,15 @@ def _set_batch(ids: list, sets: list[pa.Array]) -> pa.RecordBatch:
 
 def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
     """(a, b): each set with the leaders of its buckets, where the set sizes allow the similarity."""
-    halves = sets.select("set_id", "n_shingles", "right", F.explode("left").alias("l"))
+    lefts = sets.select("set_id", F.explode("left").alias("l"))
+    # A half-key that only one set has is in no shared bucket, and most are such: only the
+    # others are combined to keys.
+    shared = keep(
+        lefts.groupBy("l").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last").select("l"),
+        "half-keys",
+    )
+    likely = keep(lefts.join(shared, "l").groupBy("set_id").agg(F.collect_list("l").alias("left")), "likely")
+    halves = sets.drop("left").join(likely, "set_id").select("set_id", "n_shingles", "right", F.explode("left").alias("l"))
     keys = halves.select("set_id", "n_shingles", "l", F.explode("right").alias("r")).select(
         F.xxhash64("l", "r").alias("key"), "set_id", "n_shingles"
     )
