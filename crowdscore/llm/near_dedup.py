@@ -193,7 +193,9 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """
     found = near_duplicates(docs, words, percent).where("doc_id is not null")
     ids = keep(found.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows")), "ids")
-    rest = docs.join(ids.where("not kept").select("doc_id"), "doc_id", "left_anti")
+    # A table of its own, so that the planner knows how small it is before it moves any text.
+    dropped = keep(ids.where("not kept").select("doc_id"), "dropped")
+    rest = docs.join(dropped, "doc_id", "left_anti")
     if not ids.where("rows > 1").isEmpty():
         rest = rest.where("doc_id is null").union(rest.where("doc_id is not null").dropDuplicates(["doc_id", "text"]))
     return rest.select(*(F.col(f"`{c}`") for c in docs.columns))
