@@ -241,8 +241,7 @@ def apply_delete_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated tweets without the deleted ones."""
     from crowdscore.operators import records
 
-    kept = records.apply_delete_notices(_deduped(spark, folder), records.delete_notice_ids(_lines(spark, folder)))
-    return kept.select("id_str", "line_id", "received_at")
+    return records.apply_delete_notices(_lines(spark, folder))
 
 
 def late_tweet_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,18 +263,20 @@ def top_posters(spark: SparkSession, folder: str) -> DataFrame:
 # ---- saved runs ------------------------------------------------------------------------
 
 def merge_scorer_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Saved scorer lines upserted run by run into a bucket-keyed table; newest line wins."""
+    """Saved scorer lines of all runs upserted into a bucket-keyed table; newest line wins.
+
+    Runs that are there already are merged together, in one pass over their lines. A run
+    that comes later is merged into the same table by itself, with merge_run_batch.
+    """
     from crowdscore.operators import runs
-    from crowdscore.plans.upsert import VersionedTable, merge_run_batch
+    from crowdscore.plans.upsert import VersionedTable
     from crowdscore.session import new_work_folder
 
     lines = table(spark, folder, "scorer_lines")
-    run_col = F.regexp_extract("source_file", r"\A(.*)/goal_scorer_definer_output", 1)
-    run_names = [r.run for r in lines.select(run_col.alias("run")).distinct().orderBy("run").collect()]
+    run = F.regexp_extract("source_file", r"\A(.*)/goal_scorer_definer_output", 1)
+    names = {r.run for r in lines.select(run.alias("run")).distinct().collect()}
     store = VersionedTable(spark, new_work_folder(spark, "scorer-runs"))
-    for name in run_names:
-        batch = lines.where(run_col == name)
-        merge_run_batch(store, name, runs.merge_runs(store.data(), batch))
+    store.commit(runs.merge_runs(store.data(), lines), store.batches() | names)
     return store.data()
 
 
@@ -446,8 +447,7 @@ def hourly_tweet_volume(spark: SparkSession, folder: str) -> DataFrame:
 
     dated = decode.parse_tweets(_lines(spark, folder)).where(F.col("created").isNotNull()).withColumn("is_goal", _goal_flag())
     aliases = att.alias_table(_roster(spark, folder))
-    per = att.vote_priority_per_tweet(dated.withColumn("hour", utc_hour(F.col("created"))), aliases, ("hour",))
-    return timeline.hourly_from_flags(per)
+    return timeline.fill_hours(att.count_votes_by(dated.withColumn("hour", utc_hour(F.col("created"))), aliases, "hour"))
 
 
 def tweet_volume_per_bucket(spark: SparkSession, folder: str) -> DataFrame:
@@ -477,13 +477,7 @@ def keyword_hits_per_keyword(spark: SparkSession, folder: str) -> DataFrame:
 def tweets_per_language(spark: SparkSession, folder: str) -> DataFrame:
     """Tweets, goal tweets and votes per declared language, from one decoding of the corpus."""
     recs = _records(spark, folder).withColumn("is_goal", _goal_flag())
-    aliases = att.alias_table(_roster(spark, folder))
-    per = att.vote_priority_per_tweet(recs, aliases, ("lang",))
-    return per.groupBy("lang").agg(
-        F.count(F.lit(1)).alias("tweets"),
-        F.count(F.when(F.col("is_goal"), 1)).alias("goal_tweets"),
-        F.count("priority").alias("votes"),
-    )
+    return att.count_votes_by(recs, att.alias_table(_roster(spark, folder)), "lang")
 
 
 def vote_tier_breakdown(spark: SparkSession, folder: str) -> DataFrame:
@@ -517,8 +511,11 @@ def detector_label_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Detector precision and recall against hand labels."""
     from crowdscore.operators import labels
 
-    predicted = filter_goal_tweets(spark, folder).select("line_id")
-    return labels.detector_label_agreement(labels.line_verdicts(_usable_labels(spark, folder)), predicted)
+    verdicts = labels.line_verdicts(_usable_labels(spark, folder))
+    # Few lines are labelled, and only those are worth decoding.
+    labelled = _lines(spark, folder).join(verdicts, "line_id", "left_semi")
+    predicted = detect.filter_goal_tweets(detect.flatten_tweets(decode.parse_tweets(labelled)))
+    return labels.detector_label_agreement(verdicts, predicted)
 
 
 def label_conflicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,13 +22,8 @@ BUCKET = ("bucket_key", "bucket_start")
 
 
 def alias_table(roster: DataFrame, pairs=None) -> DataFrame:
-    """The roster's aliases, marked for broadcast when small, with the record's country.
-
-    The table is cached: it is derived from a fixed-size roster and used by several
-    joins of one job.
-    """
-    al = roster_aliases(roster, pairs).join(roster.select("pos", "country"), "pos").cache()
-    return bounded_broadcast(al)
+    """The roster's aliases, marked for broadcast when small, with the record's country."""
+    return bounded_broadcast(roster_aliases(roster, pairs).join(roster.select("pos", "country"), "pos"))
 
 
 def mention_join(
@@ -194,24 +189,25 @@ def attribute_scorers_in_match(
     return elect(votes, min_votes, sentinel, keep=BUCKET)
 
 
-def vote_priority_per_tweet(tweets: DataFrame, aliases: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Every tweet (needs line_id, text, is_goal) with the priority of its vote, null when it casts none.
+def count_votes_by(tweets: DataFrame, aliases: DataFrame, group: str) -> DataFrame:
+    """Per value of the group column: tweets, goal_tweets and votes, from one decoding of the corpus.
 
-    Only goal tweets are searched; the alias join is a broadcast left join so tweets
-    without a vote stay, and a report can count tweets, goal tweets and votes from
-    one decoding of the corpus.
+    tweets needs line_id, text, is_goal and the group column. Each tweet gives one row
+    without a word, which counts it, and a goal tweet one more per word, which looks for
+    names. Only words that hit are told apart by line_id; everything else is counted
+    before the shuffle.
     """
-    keep = tuple(keep)
     searched = tweets.select(
-        "line_id", "is_goal", *keep,
-        F.when(F.col("is_goal"), name_search_text(F.col("text"))).alias("searched"),
+        group, "line_id", "is_goal", F.when(F.col("is_goal"), name_search_text(F.col("text"))).alias("searched")
     )
-    exploded = searched.select(
-        "line_id", "is_goal", *keep, "searched",
-        F.explode_outer(F.when(F.col("is_goal"), tokens(F.col("searched")))).alias("key"),
+    itself = F.array(F.lit(None).cast("string"))
+    words = searched.select(
+        "*", F.explode(F.when(F.col("is_goal"), F.concat(itself, tokens(F.col("searched")))).otherwise(itself)).alias("word")
     )
-    cond = (exploded["key"] == aliases["key"]) & (
-        aliases["single_token"] | whole_word_in(exploded["searched"], aliases["alias"])
+    named = (F.col("word") == F.col("key")) & (F.col("single_token") | whole_word_in(F.col("searched"), F.col("alias")))
+    counted = F.col("word").isNull()
+    return words.join(aliases.select("key", "single_token", "alias"), named, "left").groupBy(group).agg(
+        F.count(F.when(counted, 1)).alias("tweets"),
+        F.count(F.when(counted & F.col("is_goal"), 1)).alias("goal_tweets"),
+        F.count_distinct(F.when(F.col("key").isNotNull(), F.col("line_id"))).alias("votes"),
     )
-    joined = exploded.join(aliases, cond, "left")
-    return joined.groupBy("line_id", "is_goal", *keep).agg(F.min("priority").alias("priority"))

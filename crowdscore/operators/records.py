@@ -44,22 +44,21 @@ def dedupe_tweets_by_id(records: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def delete_notice_ids(lines: DataFrame) -> DataFrame:
-    """Tweet ids named by delete notices (strict JSON objects with a string delete.status.id_str)."""
-    c = classify_lines(lines)
-    ids = string_member(F.col("doc"), "$.delete.status.id_str")
-    return c.where(F.col("doc").isNotNull()).select(ids.alias("id_str")).where(
-        F.col("id_str").isNotNull()
-    ).distinct()
+def apply_delete_notices(lines: DataFrame) -> DataFrame:
+    """One line per tweet id, as dedupe_tweets_by_id picks it, without the tweets that a delete
+    notice (a string delete.status.id_str) names, wherever the notice arrived.
 
-
-def apply_delete_notices(deduped: DataFrame, notice_ids: DataFrame) -> DataFrame:
-    """Deduplicated tweets minus those any notice deletes, wherever the notice arrived.
-
-    A left anti join; adaptive execution broadcasts the notice side only when its
-    runtime size is small, else it is a shuffle join.
+    Tweets and notices come from one decoding and meet in one aggregate by tweet id.
     """
-    return deduped.join(notice_ids, "id_str", "left_anti")
+    c = classify_lines(lines, "received_at")
+    tweet = F.when(F.col("text").isNotNull(), string_member(F.col("doc"), "$.id_str"))
+    notice = string_member(F.col("doc"), "$.delete.status.id_str")
+    named = c.select("received_at", "line_id", F.posexplode(F.array(tweet, notice)).alias("is_notice", "id_str"))
+    line = F.when(F.col("is_notice") == 0, F.struct("received_at", "line_id"))
+    agg = named.where(F.col("id_str").isNotNull()).groupBy("id_str").agg(
+        F.min(line).alias("first"), F.max("is_notice").alias("deleted")
+    )
+    return agg.where(F.col("deleted") == 0).select("id_str", "first.line_id", "first.received_at")
 
 
 def late_tweet_report(records: DataFrame) -> DataFrame:

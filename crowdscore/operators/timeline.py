@@ -66,21 +66,19 @@ def goal_spike_buckets(goal_tweets: DataFrame, min_tweets: int = 20, factor: flo
     return out.where(F.col("goal_tweets") >= F.lit(factor) * F.col("baseline"))
 
 
-def hourly_from_flags(per_tweet: DataFrame) -> DataFrame:
-    """Hourly tweets, goal tweets and votes from per-tweet rows (hour, is_goal, priority),
-    every hour from the first to the last with a tweet."""
-    counts = per_tweet.groupBy("hour").agg(
-        F.count(F.lit(1)).alias("tweets"),
-        F.count(F.when(F.col("is_goal"), 1)).alias("goal_tweets"),
-        F.count("priority").alias("votes"),
-    )
-    span = counts.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-    hours = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    return hours.join(counts, "hour", "left").select(
-        "hour",
-        F.coalesce("tweets", F.lit(0)).cast("bigint").alias("tweets"),
-        F.coalesce("goal_tweets", F.lit(0)).cast("bigint").alias("goal_tweets"),
-        F.coalesce("votes", F.lit(0)).cast("bigint").alias("votes"),
+def fill_hours(counts: DataFrame) -> DataFrame:
+    """Hourly counts (hour and count columns) with the hours between them added as zeros.
+
+    Each hour adds the empty ones up to the next. The window sees one row per hour that
+    has tweets, so it is bounded by the time span and not by the tweet volume.
+    """
+    following = F.lead("hour").over(Window.orderBy("hour"))
+    step = F.expr("INTERVAL 1 HOUR")
+    until = counts.select("*", F.coalesce(following - step, F.col("hour")).alias("until"))
+    filled = until.select("*", F.explode(F.sequence("hour", "until", step)).alias("at"))
+    return filled.select(
+        F.col("at").alias("hour"),
+        *(F.when(F.col("at") == F.col("hour"), F.col(c)).otherwise(0).alias(c) for c in counts.columns if c != "hour"),
     )
 
 

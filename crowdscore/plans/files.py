@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdscore.functions.patterns import MIN_VOTES, SENTINEL
+from crowdscore.functions.patterns import FOLD_PAIRS, MIN_VOTES, SENTINEL
 from crowdscore.operators.attribute import attribute_scorers
 from crowdscore.operators.detect import detect_goal_tweets
 from crowdscore.operators.tally import goals_per_player, leaderboard_sort, scorer_lines_to_scorers
@@ -29,23 +29,27 @@ def _stage_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(list(paths))
 
 
-def detect_files(spark: SparkSession, inputs: Sequence[str] | str, output: str) -> DataFrame:
-    """Raw tweet line files to a goal-tweet folder; returns the goal tweets."""
-    goal = detect_goal_tweets(read_line_files(spark, inputs))
+def detect_files(spark: SparkSession, inputs: Sequence[str] | str, output: str, **settings) -> DataFrame:
+    """Raw tweet line files to a goal-tweet folder; returns the goal tweets.
+
+    settings are those of detect_goal_tweets: minutes, words, compat.
+    """
+    goal = detect_goal_tweets(read_line_files(spark, inputs), **settings)
     write_stage_tsv(goal, "bucket_key", "text", output)
     return goal
 
 
 def attribute_files(
     spark: SparkSession, inputs: Sequence[str] | str, roster_path: str, output: str,
-    min_votes: int = MIN_VOTES, sentinel: str = SENTINEL,
+    min_votes: int = MIN_VOTES, sentinel: str = SENTINEL, fold=FOLD_PAIRS, compat: bool = True,
 ) -> DataFrame:
     """Goal-tweet folders to a scorer folder; returns (bucket_key, scorer, votes)."""
     k, v = split_stage_line(F.col("value"))
     saved = _stage_lines(spark, inputs).where(F.instr("value", "\t") > 0).select(
         F.monotonically_increasing_id().alias("line_id"), k.alias("bucket_key"), v.alias("text")
     ).where(F.col("text") != "")
-    scorers = attribute_scorers(saved, load_roster_file(spark, roster_path), min_votes, sentinel, keep=("bucket_key",))
+    roster = load_roster_file(spark, roster_path)
+    scorers = attribute_scorers(saved, roster, min_votes, sentinel, ("bucket_key",), fold, compat)
     write_stage_tsv(scorers, "bucket_key", "scorer", output)
     return scorers
 
@@ -59,13 +63,14 @@ def tally_files(spark: SparkSession, inputs: Sequence[str] | str, output: str) -
 
 def top_scorers_files(
     spark: SparkSession, inputs: Sequence[str] | str, roster_path: str, output: str,
-    goal_tweets_out: str | None = None, scorers_out: str | None = None,
+    **settings,
 ) -> DataFrame:
-    """Raw line files and a roster file to the leaderboard folder ('scorer TAB goals'), optionally
-    saving the goal-tweet and scorer stages; returns the ranked leaderboard."""
-    board = top_scorers(
-        read_line_files(spark, inputs), load_roster_file(spark, roster_path),
-        goal_tweets_out=goal_tweets_out, scorers_out=scorers_out,
-    )
+    """Raw line files and a roster file to the leaderboard folder ('scorer TAB goals'); returns
+    the ranked leaderboard.
+
+    settings are those of top_scorers: minutes, min_votes, sentinel, include_sentinel, words,
+    fold, compat, and goal_tweets_out and scorers_out, which save the stages between.
+    """
+    board = top_scorers(read_line_files(spark, inputs), load_roster_file(spark, roster_path), **settings)
     write_stage_tsv(board.select("scorer", F.col("goals").cast("string").alias("goals")), "scorer", "goals", output)
     return board

@@ -44,6 +44,8 @@ def test_file_jobs_chain_and_whole_run_agree(spark, raw):
     staged = [tuple(r) for r in files.tally_files(spark, [f"{out}/scorers"], f"{out}/tally").collect()]
     whole = [tuple(r) for r in files.top_scorers_files(spark, [f"{raw}/collect/d1", f"{raw}/collect/d2"], f"{raw}/players.csv", f"{out}/board").collect()]
     assert staged == whole == [("Ana RIVERA", 1, 1), ("NO REAL GOAL", 1, 2), ("TAVO", 1, 3)]
+    one_vote = files.top_scorers_files(spark, f"{raw}/collect/*", f"{raw}/players.csv", f"{out}/one-vote", min_votes=1)
+    assert {r.scorer for r in one_vote.collect()} == {"Ana RIVERA", "Dana RIVERA", "TAVO"}
     with pytest.raises(Exception):
         files.tally_files(spark, [f"{out}/scorers"], f"{out}/tally")
 

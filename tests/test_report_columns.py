@@ -1,12 +1,15 @@
 """Reports whose exact columns other jobs rely on, with rows checked against their definitions."""
 
 import os
+import tempfile
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from crowdscore import jobs
 from crowdscore.operators.roster_checks import unreachable_roster_players
 from crowdscore.sources.roster import load_roster
-from tests.helpers import roster_df
+from tests.helpers import INVENTED_ROSTER, lines_df, roster_df, tweet_line
 
 
 def test_stage_lines_hold_the_tally(spark, data_dir):
@@ -37,3 +40,20 @@ def test_part_of_a_hyphenated_first_name_can_belong_to_others(spark):
     records = ["Jan KOWAL;N;1", "Ana RIVERA;N;1", "Jan-Erik RIVERA;N;1", "Bo RIVERA;N;1"]
     got = unreachable_roster_players(load_roster(roster_df(spark, records), 1))
     assert [tuple(r) for r in got.select("player").collect()] == [("Jan-Erik RIVERA",)] and got.columns == ["pos", "player"]
+
+
+def test_surname_owners_and_votes_by_language(spark):
+    """Tweets made up for the test: Rivera is the surname of two players, Dana a first name."""
+    folder = tempfile.mkdtemp(prefix="tables-")
+    values = [
+        tweet_line("GOAL Tavo, not Rivera", lang="es"), tweet_line("GOAL Dana! Dana!", lang="es"), tweet_line("Rivera rests", lang="es"),
+        tweet_line("2-1 and nobody knows", lang="fr"), tweet_line("GOAL Mueller to Rivera"), tweet_line("GOAL Rivera", "no date"), "not json",
+    ]
+    lines_df(spark, values).withColumn("received_at", F.current_timestamp()).write.parquet(f"{folder}/tweet_lines.parquet")
+    roster_df(spark, INVENTED_ROSTER).write.parquet(f"{folder}/roster_files.parquet")
+    got = jobs.match_surname(spark, folder)
+    assert got.columns == ["line_id", "pos", "player"]
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 1, "Ana RIVERA"), (5, 1, "Ana RIVERA")]
+    got = jobs.tweets_per_language(spark, folder)
+    assert got.columns == ["lang", "tweets", "goal_tweets", "votes"]
+    assert {tuple(r) for r in got.collect()} == {("es", 3, 2, 2), ("fr", 1, 1, 0), (None, 2, 1, 1)}
