@@ -23,7 +23,7 @@ BUCKET = ("bucket_key", "bucket_start")
 
 def alias_table(roster: DataFrame, pairs=None) -> DataFrame:
     """The roster's aliases, marked for broadcast when small, with the record's country."""
-    return bounded_broadcast(roster_aliases(roster, pairs).join(roster.select("pos", "country"), "pos"))
+    return bounded_broadcast(roster_aliases(roster, pairs, "country"))
 
 
 def mention_join(

@@ -79,7 +79,7 @@ def load_roster_file(spark: SparkSession, path: str, roster_id: int = 1) -> Data
     return parse_records(roster_records(content))
 
 
-def roster_name_parts(roster: DataFrame, pairs=None) -> DataFrame:
+def roster_name_parts(roster: DataFrame, pairs=None, *keep: str) -> DataFrame:
     """Display name, surname (last token) and first name (first of two or more tokens).
 
     Aliases are lower-cased and folded like tweet text; punctuation stays inside a token.
@@ -91,26 +91,24 @@ def roster_name_parts(roster: DataFrame, pairs=None) -> DataFrame:
         F.array_join(toks, " ").alias("display"),
         fold(F.element_at(toks, -1)).alias("surname"),
         F.when(F.size(toks) >= 2, fold(toks.getItem(0))).alias("first_name"),
+        *keep,
     )
 
 
-def roster_aliases(roster: DataFrame, pairs=None) -> DataFrame:
+def roster_aliases(roster: DataFrame, pairs=None, *keep: str) -> DataFrame:
     """One row per record and tier with its alias, join key and match priority.
 
     priority orders all surname matches before all first-name matches, then by
     roster position; key is the alias's first word token, the equi-join key
     against tweet tokens. Empty aliases cannot be searched for and are left out.
     """
-    parts = roster_name_parts(roster, pairs)
-    sur = parts.select(
-        "pos", "display", F.lit("surname").alias("tier"), F.col("surname").alias("alias"),
-        F.col("pos").cast("bigint").alias("priority"),
-    )
-    first = parts.where(F.col("first_name").isNotNull()).select(
-        "pos", "display", F.lit("first_name").alias("tier"), F.col("first_name").alias("alias"),
-        (F.lit(TIER_STEP) + F.col("pos")).cast("bigint").alias("priority"),
-    )
-    both = sur.unionByName(first).where(F.col("alias") != "")
+    parts = roster_name_parts(roster, pairs, *keep)
+
+    def tier(name, alias, priority):
+        return F.struct(F.lit(name).alias("tier"), F.col(alias).alias("alias"), priority.cast("bigint").alias("priority"))
+
+    tiers = F.array(tier("surname", "surname", F.col("pos")), tier("first_name", "first_name", F.lit(TIER_STEP) + F.col("pos")))
+    both = parts.select("pos", "display", *keep, F.inline(tiers)).where(F.col("alias") != "")
     return both.select(
         "*",
         first_token(F.col("alias")).alias("key"),
