@@ -59,6 +59,20 @@ def test_near_duplicates_equal_brute_force(spark, texts, words, percent):
     assert got == {i: (len(s), root[i], root[i] == i) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("words,percent", [(3, 85), (5, 80)])
+def test_copies_that_only_resemble_the_original_are_one_group(spark, words, percent):
+    rng = random.Random(6)
+    original = made_up(rng, 100)
+    texts = [edited(rng, original, 2) for _ in range(300)]
+    texts.insert(150, original)
+    want = shingle_set(original, words)
+    near = {i for i, t in enumerate(texts) if 100 * len(want & shingle_set(t, words)) >= percent * len(want | shingle_set(t, words))}
+    assert len(near) > 290
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs, words, percent).collect()}
+    assert {got[i] for i in near} == {min(near)}
+
+
 def test_one_of_each_group_stays(spark):
     text = "a b c d e f g h"
     rows = [(1, text, "x"), (1, text, "x"), (2, text, "x"), (None, "q r s", "x"), (3, None, "x"), (4, "", "x")]
