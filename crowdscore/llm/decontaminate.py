@@ -1,6 +1,7 @@
 """Documents that contain benchmark items: SimHash windows, Hamming blocks, exact check.
 
-A window as long as an item slides over each document. Its 64-bit SimHash is looked up
+A window as long as an item slides over each document; for a longer item the whole document
+is the window. Its 64-bit SimHash is looked up
 among the items' fingerprints: cut into four blocks, two fingerprints within 19 bits of
 each other are within 4 bits in some block, so a table of each block's neighbourhood
 finds them all. What it finds is confirmed on the full weighted word shingles, where a
@@ -99,12 +100,13 @@ class Benchmark:
             hashes = shingles(words, k)
             places = np.flatnonzero(self._in_benchmark(hashes))
             of = [self.lengths_of[h] for h in hashes[places].tolist()]
-            for size in sorted({x for sizes in of for x in sizes if x <= len(words) and min(x, WORDS) == min(k, len(words))}):
-                n = max(1, size - WORDS + 1)
+            for size in sorted({x for sizes in of for x in sizes if min(x, WORDS) == min(k, len(words))}):
+                whole = max(1, size - WORDS + 1)
+                n = min(whole, len(hashes))
                 hits = np.zeros(len(hashes) + 1, np.int64)
                 hits[places[[size in sizes for sizes in of]] + 1] = 1
                 hits = np.cumsum(hits)
-                starts = np.flatnonzero(hits[n:] - hits[:-n] >= SIMILARITY * n)
+                starts = np.flatnonzero(hits[n:] - hits[:-n] >= SIMILARITY * whole)
                 prints = np.array([fingerprint(_signs(hashes[s : s + n]).sum(axis=0)) for s in starts], np.uint64)
                 for w, i in self.within_radius(prints):
                     if self.sizes[i] == size:
@@ -140,7 +142,7 @@ def _searcher(items: list[tuple[int, np.ndarray]]):
         index = Benchmark(items)
         for batch in batches:
             out = [
-                (at, index.ids[i], score, start, int(index.sizes[i]))
+                (at, index.ids[i], score, start, min(int(index.sizes[i]), len(words)))
                 for at, words in hashed_words(batch.column(1))
                 if len(words)
                 for i, (score, start) in sorted(index.search(words).items())

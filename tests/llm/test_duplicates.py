@@ -123,6 +123,16 @@ def test_benchmark_items_are_found_whole_edited_and_short(spark):
     assert sorted(r.doc_id for r in drop_contaminated(frame, items).collect()) == [4, 6, 7, 8]
 
 
+def test_a_document_that_is_an_item_less_a_word_is_found(spark):
+    item = made_up(random.Random(3), 40)
+    words = item.split()
+    docs = spark.createDataFrame([(1, " ".join(words[:-1]), "x"), (2, " ".join(words[:25]), "x"), (3, " ".join(words[:3]), "x")], DOCS)
+    items = spark.createDataFrame([(70, item)], "item_id long, text string")
+    found = [tuple(r) for r in contaminated(docs, items).collect()]
+    assert found == [(1, 70, pytest.approx(35 / 36), 0, 39)]
+    assert sorted(r.doc_id for r in drop_contaminated(docs, items).collect()) == [2, 3]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id long, text string")
