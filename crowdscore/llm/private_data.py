@@ -82,14 +82,14 @@ _HOT = r"[^\s]*[0-9@][^\s]*|[\[(]at[\])]|[\[(]dot[\])]"
 _PLACE = re.compile(rf"(?:[A-Za-z.]{{1,40}} )?(?<!\S)(?:{_HOT})(?: (?:[A-Za-z.]{{1,40}} )?(?:{_HOT}))*+(?: [A-Za-z]{{1,40}})?")
 _ATOM = re.compile(r"[A-Za-z]+|[0-9]+|.", re.S)
 MAX_ATOMS = 24
-# Longer places are cut into pieces of this many atoms.
-_PLACE_ATOMS = 400
+# Candidates are made for this many first atoms at a time, which bounds memory in long places.
+_STEP = 400
 
 
-def _candidates(atoms: list[str]) -> list[tuple[int, int, tuple[str, ...]]]:
-    """(first, end, features) of each span that could be an entity."""
+def _candidates(atoms: list[str], start: int, stop: int) -> list[tuple[int, int, tuple[str, ...]]]:
+    """(first, end, features) of each span that could be an entity and begins in atoms[start:stop]."""
     found = []
-    for i, first in enumerate(atoms):
+    for i, first in enumerate(atoms[start:stop], start):
         if not (first[0].isascii() and first[0].isalnum() or first in "+("):
             continue
         before = atoms[i - 1] if i else " "
@@ -149,30 +149,37 @@ class SpanField:
         get = self.weights.get
         return np.array([sum((get(f, self._none) for f in fs), self._none) for _, _, fs in candidates])
 
-    def best(self, n: int, candidates: list) -> list[tuple[int, int, str]]:
+    def best(self, atoms: list[str]) -> list[tuple[int, int, str]]:
         """The non-overlapping spans with the highest total score; what is in none scores 0."""
-        if not candidates:
-            return []
-        scores = self.scores(candidates)
-        kinds = scores.argmax(axis=1)
-        ending: dict[int, list[int]] = {}
-        for c, (_, end, _) in enumerate(candidates):
-            ending.setdefault(end, []).append(c)
-        value, chosen = [0.0] * (n + 1), [-1] * (n + 1)
-        for end in range(1, n + 1):
-            value[end] = value[end - 1]
-            for c in ending.get(end, ()):
-                total = value[candidates[c][0]] + scores[c, kinds[c]]
-                if total > value[end]:
-                    value[end], chosen[end] = total, c
+        n, settled = len(atoms), 0
+        value: list[float] = [0.0] * (n + 1)
+        chosen: list[tuple[int, str] | None] = [None] * (n + 1)
+
+        def settle(end: int) -> None:
+            """Make the values up to end final: all spans that end there are known."""
+            nonlocal settled
+            while settled < end:
+                settled += 1
+                if value[settled - 1] >= value[settled]:
+                    value[settled], chosen[settled] = value[settled - 1], None
+
+        for at in range(0, n, _STEP):
+            candidates = _candidates(atoms, at, at + _STEP)
+            if not candidates:
+                continue
+            scores = self.scores(candidates)
+            for (start, end, _), kind, score in zip(candidates, scores.argmax(axis=1), scores.max(axis=1).tolist(), strict=True):
+                settle(start)
+                if value[start] + score > value[end]:
+                    value[end], chosen[end] = value[start] + score, (start, KINDS[kind])
+        settle(n)
         spans, end = [], n
         while end:
-            c = chosen[end]
-            if c < 0:
+            if (span := chosen[end]) is None:
                 end -= 1
             else:
-                spans.append((candidates[c][0], end, KINDS[kinds[c]]))
-                end = candidates[c][0]
+                spans.append((span[0], end, span[1]))
+                end = span[0]
         return spans[::-1]
 
     def expected(self, n: int, candidates: list) -> np.ndarray:
@@ -198,7 +205,7 @@ class SpanField:
         for text, spans in examples:
             atoms = _ATOM.findall(text)
             ends = np.cumsum([0, *map(len, atoms)]).tolist()
-            candidates = _candidates(atoms)
+            candidates = _candidates(atoms, 0, len(atoms))
             true = {(s, e): KINDS.index(k) for s, e, k in spans}
             if candidates:
                 labels = [true.get((ends[i], ends[j])) for i, j, _ in candidates]
@@ -222,11 +229,8 @@ class SpanField:
         found = []
         for m in _PLACE.finditer(text):
             atoms = _ATOM.findall(m[0])
-            for cut in range(0, len(atoms), _PLACE_ATOMS):
-                part = atoms[cut : cut + _PLACE_ATOMS]
-                start = m.start() + sum(map(len, atoms[:cut]))
-                ends = np.cumsum([start, *map(len, part)]).tolist()
-                found += [(ends[i], ends[j], k) for i, j, k in self.best(len(part), _candidates(part))]
+            ends = np.cumsum([m.start(), *map(len, atoms)]).tolist()
+            found += [(ends[i], ends[j], k) for i, j, k in self.best(atoms)]
         return found
 
 

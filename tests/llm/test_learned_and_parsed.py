@@ -125,6 +125,13 @@ def test_personal_data(spark):
     assert got[6].n_phone == 0 and got[6].base_sha256 == got[4].base_sha256
 
 
+def test_long_lists_of_phone_numbers_are_found_whole():
+    field = private_data.SpanField().fit(private_data.labelled_lines())
+    # Made-up numbers.
+    text = " ".join(f"212-555-{i:04}" for i in range(100, 600))
+    assert field.spans(text) == [(13 * i, 13 * i + 12, "phone") for i in range(500)]
+
+
 def test_archives_of_both_versions_round_trip(spark, tmp_path):
     def record(url, body, version, date="20310612101112"):
         more = "200 - - 0 x.arc " if version == 2 else ""
