@@ -15,13 +15,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from crowdscore.llm.learn import held_out
-from crowdscore.llm.tables import sample_rows, table
+from crowdscore.llm.tables import table
 from crowdscore.llm.words import text_bytes
 
-# Documents to learn from, at most (about), and landmarks among their segments.
+# Documents to learn from (about), and landmarks among their segments. Languages share the
+# documents evenly, as far as they have so many, and each gives LEAST_ROWS whatever their number.
 TRAINING_ROWS = 2000
+LEAST_ROWS = 10
 LANDMARKS = 300
 RIDGE = 0.1
 
@@ -109,10 +112,28 @@ def margins(weights: np.ndarray, data: np.ndarray, at: np.ndarray) -> np.ndarray
     return total / np.maximum(np.diff(at), 1)[:, None]
 
 
+def rows_per_language(counts: list[int], rows: int) -> int:
+    """The most documents that one language may give so that all together give about `rows`."""
+    left = rows
+    for k, count in enumerate(sorted(counts)):
+        share = left // (len(counts) - k)
+        if count > share:
+            return max(LEAST_ROWS, share)
+        left -= count
+    return max(LEAST_ROWS, *counts, 0)
+
+
 def fit_languages(docs: DataFrame, rows: int = TRAINING_ROWS) -> tuple[list[str], np.ndarray]:
-    """Learn from about `rows` documents with a language that are not held out."""
+    """Learn from about `rows` documents that are not held out, with some of every language."""
     usable = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")) & F.col("text").rlike(r"\p{L}"))
-    ids = sample_rows(usable.select("doc_id", "lang"), rows, "doc_id", "lang")
+    counts = usable.groupBy("lang").agg(F.count("*").alias("n"))
+    most = rows_per_language([r.n for r in counts.collect()], rows)
+    # A hash picks at least twice as many of each language as wanted, so that few rows are ranked.
+    chance = F.pmod(F.xxhash64("doc_id", "lang"), F.lit(1 << 30))
+    likely = usable.select("doc_id", "lang", chance.alias("chance")).join(F.broadcast(counts), "lang")
+    likely = likely.where(F.col("chance") * F.col("n") < (2 * most + 50) * (1 << 30))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("chance", "doc_id"))
+    ids = likely.withColumn("rank", rank).where(F.col("rank") <= most).select("doc_id", "lang")
     found = usable.select("doc_id", "lang", "text").join(F.broadcast(ids), ["doc_id", "lang"], "left_semi")
     pairs = [(r.text, r.lang) for r in found.orderBy("doc_id", "text").collect()]
     return train([t for t, _ in pairs], [x for _, x in pairs]) if pairs else ([], np.zeros((PLACES, 0), np.float32))

@@ -54,6 +54,16 @@ def test_language_is_learned(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_rare_languages_are_learned(spark):
+    rng = random.Random(3)
+    rows = [(i, words(rng, ["the", "ing", "wh"], 8), "aa") for i in range(6000)]
+    rows += [(i, words(rng, ["ung", "sch", "ö"], 30), "bb") for i in range(6000, 6006)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_languages(docs, 100)
+    assert model[0] == ["aa", "bb"]
+    assert {r.lang_pred for r in identify(docs.where("lang = 'bb'"), model).collect()} == {"bb"}
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     none = spark.createDataFrame([], "doc_id long, quality int")
