@@ -73,9 +73,11 @@ def _leading_phrases(window: int, phrase: int):
 
 def _automaton(documents: list, phrases: np.ndarray, size: int) -> ahocorasick.Automaton:
     """An automaton of the phrases, spelt as they stand in the documents."""
-    machine = ahocorasick.Automaton()
+    machine, phrases = ahocorasick.Automaton(), np.sort(phrases)
     for _, words, hashes in documents:
-        for i in np.flatnonzero(np.isin(_runs(hashes, size), phrases)):
+        runs = _runs(hashes, size)
+        near = phrases[np.minimum(np.searchsorted(phrases, runs), len(phrases) - 1)]
+        for i in np.flatnonzero(near == runs):
             machine.add_word(f" {b' '.join(words[i : i + size]).decode()} ", size)
     machine.make_automaton()
     return machine
