@@ -334,6 +334,14 @@ def write_goal_tweets_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select("line_id", "day", "bucket_key", "bucket_start", "text")
 
 
+def build_tweet_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tweet of the corpus once, clean and typed, as stored by UTC day; see plans.archive."""
+    from crowdscore.plans.archive import build_tweet_archive as build
+    from crowdscore.session import new_work_folder
+
+    return build(_lines(spark, folder), new_work_folder(spark, "tweet-archive")).tweets()
+
+
 def write_stage_tsv(spark: SparkSession, folder: str) -> DataFrame:
     """Goals per saved scorer written as 'scorer TAB goals' lines, and those lines read back."""
     from crowdscore.session import new_work_folder
@@ -568,6 +576,13 @@ def unreachable_roster_players(spark: SparkSession, folder: str) -> DataFrame:
     return roster_checks.unreachable_roster_players(_roster(spark, folder))
 
 
+def suggest_player_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """Misspelt surnames that cost players votes, with the player they probably mean."""
+    from crowdscore.operators import suggestions
+
+    return suggestions.suggest_player_aliases(_goal_tweets(spark, folder), _roster(spark, folder))
+
+
 # ---- estimates ------------------------------------------------------------------------------
 
 def approx_vote_percentiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -638,6 +653,13 @@ def comention_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph.comention_components(_comention_sets(spark, folder))
 
 
+def retweet_cascades(spark: SparkSession, folder: str) -> DataFrame:
+    """Whose reports were retweeted, how often and over how many steps."""
+    from crowdscore.operators import cascades
+
+    return cascades.retweet_cascades(_deduped(spark, folder, "user_id", "retweet_of"))
+
+
 def user_session_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions of each account's dated tweets, each tweet id once, split by ten quiet minutes."""
     from crowdscore.operators.sessions import user_sessions

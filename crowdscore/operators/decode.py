@@ -25,22 +25,6 @@ from crowdscore.functions.json import (
 REASONS = ("malformed", "not_object", "no_text", "bad_date", "ok")
 
 
-def spread_small_input(lines: DataFrame) -> DataFrame:
-    """Spread an input read as fewer partitions than the cluster has cores before parsing.
-
-    A large corpus arrives as many files and splits, and is left as it is (no
-    shuffle); a handful of big row groups would otherwise leave the costly JSON
-    parse to a few tasks.
-    """
-    if lines.isStreaming:
-        return lines
-    spark = lines.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def decode_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """Add `doc`, the parsed object of each line (null unless the line is a strict JSON object),
     and `shape` ('malformed', 'not_object' or 'object').
@@ -51,7 +35,7 @@ def decode_lines(lines: DataFrame, *keep: str) -> DataFrame:
     allow_duplicate_keys(lines.sparkSession)
     cols = ["line_id", *keep]
     w = wrapped_parse(F.col("value"))
-    parsed = spread_small_input(lines).select(
+    parsed = lines.select(
         *cols, "value", F.inline(F.array(F.struct(w.alias("w"))))
     ).select(*cols, "value", "w", F.inline(F.array(F.struct(first_value(F.col("w")).alias("v")))))
     strict = F.coalesce(is_strict_json(F.col("w"), F.col("value"), F.col("v")), F.lit(False))

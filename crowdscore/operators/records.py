@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdscore.functions.dates import utc_date
@@ -10,24 +10,33 @@ from crowdscore.functions.json import string_member
 from crowdscore.operators.decode import classify_lines
 
 
-def tweet_records(lines: DataFrame) -> DataFrame:
-    """Usable tweets (string text) with the typed members the reports need, decoded once.
-
-    Columns: line_id, received_at, text, created (null when the date does not parse),
-    id_str, user_id, lang, retweet_of, hashtags.
-    """
-    c = classify_lines(lines, "received_at").where(F.col("reason").isin("bad_date", "ok"))
+def record_columns() -> list[Column]:
+    """The typed members that reports and the archive need, from the parsed object `doc`."""
     doc = F.col("doc")
     raw_tags = F.try_variant_get(doc, "$.entities.hashtags", "array<variant>")
     tags = F.filter(F.transform(raw_tags, lambda h: string_member(h, "$.text")), lambda t: t.isNotNull())
-    return c.select(
-        "line_id", "received_at", "text", "created",
+    return [
         string_member(doc, "$.id_str").alias("id_str"),
         string_member(doc, "$.user.id_str").alias("user_id"),
         string_member(doc, "$.lang").alias("lang"),
         string_member(doc, "$.retweeted_status.id_str").alias("retweet_of"),
         tags.alias("hashtags"),
-    )
+    ]
+
+
+def deleted_id() -> Column:
+    """The id of the tweet that a delete notice names, from the parsed object `doc`; null for other lines."""
+    return string_member(F.col("doc"), "$.delete.status.id_str")
+
+
+def tweet_records(lines: DataFrame) -> DataFrame:
+    """Usable tweets (string text) with the typed members the reports need, decoded once.
+
+    Columns: line_id, received_at, text, created (null when the date does not parse),
+    id_str, user_id, lang, retweet_of, hashtags.
+    """
+    c = classify_lines(lines, "received_at").where(F.col("reason").isin("bad_date", "ok"))
+    return c.select("line_id", "received_at", "text", "created", *record_columns())
 
 
 def dedupe_tweets_by_id(records: DataFrame, *keep: str) -> DataFrame:
@@ -52,7 +61,7 @@ def apply_delete_notices(lines: DataFrame) -> DataFrame:
     """
     c = classify_lines(lines, "received_at")
     tweet = F.when(F.col("text").isNotNull(), string_member(F.col("doc"), "$.id_str"))
-    notice = string_member(F.col("doc"), "$.delete.status.id_str")
+    notice = deleted_id()
     named = c.select("received_at", "line_id", F.posexplode(F.array(tweet, notice)).alias("is_notice", "id_str"))
     line = F.when(F.col("is_notice") == 0, F.struct("received_at", "line_id"))
     agg = named.where(F.col("id_str").isNotNull()).groupBy("id_str").agg(

@@ -60,3 +60,10 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory())
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """df written to a new work folder and read from there, so that later steps do not repeat what made it."""
+    path = new_work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
