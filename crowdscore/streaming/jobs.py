@@ -3,10 +3,12 @@
 * Detection and late-tweet capture are stateless appends to Parquet tables.
 * Reject counts and the leaderboard keep running aggregates in Spark's state store
   and publish the complete table after every micro-batch.
-* Bucket scorers aggregate in event time: votes are reduced per tweet, counted per
-  bucket and player, and elected per bucket, three chained stateful aggregations
-  whose state is evicted by a watermark of the allowed lateness. A bucket's row is
-  appended once, when the watermark passes it.
+* Bucket scorers aggregate in event time: each tweet's vote is picked in its own row,
+  votes are counted per bucket and player, and each bucket elects. State holds a row per
+  bucket and player, and a watermark of the allowed lateness evicts it. A bucket's row
+  is appended once, when the watermark passes it.
+* Goal alerts keep a few times per bucket and player and are raised at once, when the
+  deciding vote arrives.
 
 Every query writes a checkpoint; a restarted query resumes from it without loss or
 duplicates (file sinks and the per-epoch publishing are idempotent per batch id).
@@ -14,16 +16,20 @@ duplicates (file sinks and the per-epoch publishing are idempotent per batch id)
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crowdscore.functions.patterns import BUCKET_MINUTES, MIN_VOTES, SENTINEL
-from crowdscore.operators import attribute as att
 from crowdscore.operators.decode import classify_lines
-from crowdscore.functions.text import flatten_newlines
+from crowdscore.functions.text import flatten_newlines, name_search_text
 from crowdscore.operators.detect import detect_from_tweets, is_goal_tweet, with_bucket
 from crowdscore.operators.records import late_tweets
+from crowdscore.operators.row_votes import RowVotes
 from crowdscore.operators.tally import leaderboard_sort
 from crowdscore.session import list_folders, path_exists
 
@@ -85,6 +91,75 @@ def start_reject_counts(lines: DataFrame, output: str, checkpoint: str, availabl
     return _writer(counts, checkpoint, available_now, "complete").foreachBatch(publish_epochs(output)).start()
 
 
+def vote_stream(
+    lines: DataFrame, roster: DataFrame, event_time: str, delay: str, minutes: int = BUCKET_MINUTES, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per voting tweet: bucket_key, bucket_start, player and the kept columns, without any state.
+
+    The watermark on event_time follows every dated tweet, not only goal tweets, so it
+    advances with the whole stream.
+    """
+    tweets = classify_lines(lines, *keep).where(F.col("reason") == "ok")
+    dated = with_bucket(tweets.withColumn("text", flatten_newlines(F.col("text"))), minutes).withWatermark(event_time, delay)
+    rules = RowVotes(roster)
+    # Behind the generator, the test for a vote cannot be pushed below the watermark.
+    vote = F.struct(F.when(is_goal_tweet(F.col("text")), rules.priority(name_search_text(F.col("text")))).alias("priority"))
+    columns = dict.fromkeys(("bucket_key", "bucket_start", event_time, *keep))
+    found = dated.select(*columns, F.inline(F.array(vote))).where("priority is not null")
+    return found.select(*columns, rules.player(F.col("priority")).alias("player"))
+
+
+def _alert_rule(min_votes: int, width_ms: int):
+    """Raises an alert once, when a player's votes in a bucket reach min_votes."""
+
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        now = state.getCurrentWatermarkMs()
+        times, raised = state.get if state.exists else ([], False)
+        closes = None
+        for rows in batches:
+            closes = int(rows["start"].iloc[0]) // 1000 + width_ms
+            # Only the earliest votes matter, so state stays small however many there are.
+            times = sorted([*times, *rows["received"].tolist()])[:min_votes]
+        if closes <= now:
+            return
+        if len(times) == min_votes and not raised:
+            yield pd.DataFrame({"bucket_key": [key[0]], "player": [key[1]], "start": [closes * 1000 - width_ms * 1000], "alert": [times[-1]]})
+            raised = True
+        state.update(([] if raised else times, raised))
+        state.setTimeoutTimestamp(closes)
+
+    return update
+
+
+def goal_alert_stream(
+    lines: DataFrame, roster: DataFrame, lateness: str = "7 days", minutes: int = BUCKET_MINUTES, min_votes: int = MIN_VOTES
+) -> DataFrame:
+    """An alert per bucket and player as soon as min_votes votes have arrived: bucket_key, player, bucket_start, alert_at.
+
+    alert_at is when the deciding vote was received; lines must arrive in the order of
+    received_at. A bucket may have alerts for several players, and none is withdrawn. Votes
+    for a bucket that ended more than `lateness` before the latest tweet seen are ignored,
+    and its state is dropped.
+    """
+    votes = vote_stream(lines, roster, "created", lateness, minutes, ("received_at",))
+    numbers = votes.select("bucket_key", "player", "created", F.unix_micros("bucket_start").alias("start"), F.unix_micros("received_at").alias("received"))
+    alerts = numbers.groupBy("bucket_key", "player").applyInPandasWithState(
+        _alert_rule(min_votes, minutes * 60_000), "bucket_key string, player string, start long, alert long",
+        "times array<long>, raised boolean", "append", GroupStateTimeout.EventTimeTimeout,
+    )
+    return alerts.select("bucket_key", "player", F.timestamp_micros("start").alias("bucket_start"), F.timestamp_micros("alert").alias("alert_at"))
+
+
+def start_goal_alerts(
+    lines: DataFrame, roster: DataFrame, output: str, checkpoint: str, lateness: str = "7 days", available_now: bool = True
+) -> StreamingQuery:
+    """Append goal alerts to a Parquet table in the batch that decides them."""
+    return _writer(goal_alert_stream(lines, roster, lateness), checkpoint, available_now).format("parquet").start(output)
+
+
 def bucket_scorer_stream(
     lines: DataFrame,
     roster: DataFrame,
@@ -94,22 +169,9 @@ def bucket_scorer_stream(
     sentinel: str = SENTINEL,
 ) -> DataFrame:
     """Event-time bucket scorers: (bucket_key, bucket_start, scorer, votes), each emitted once when final."""
-    tweets = classify_lines(lines).where(F.col("reason") == "ok")
-    # The watermark follows every dated tweet, not only goal tweets, so event time
-    # advances with the whole stream.
-    dated = with_bucket(tweets.withColumn("text", flatten_newlines(F.col("text"))), minutes)
-    # The goal test is tied to the event-time column so the optimizer keeps it above
-    # the watermark rather than pushing it below.
     # A bucket closes by its start, so the delay holds its width too: it stays open for
     # every tweet that comes at most `lateness` after the bucket's end.
-    watermarked = dated.withWatermark("bucket_start", f"{lateness} {minutes * 60} seconds")
-    goal = watermarked.where(
-        F.when(F.col("bucket_start").isNotNull(), is_goal_tweet(F.col("text"))).otherwise(F.lit(False))
-    )
-    aliases = att.alias_table(roster)
-    mentions = att.mention_join(goal, aliases)
-    per_tweet = mentions.groupBy("line_id", "bucket_key", "bucket_start").agg(F.min("priority").alias("priority"))
-    votes = per_tweet.join(aliases.select("priority", F.col("display").alias("player")), "priority")
+    votes = vote_stream(lines, roster, "bucket_start", f"{lateness} {minutes * 60} seconds", minutes)
     per_bucket = votes.groupBy("bucket_key", "bucket_start", "player").agg(F.count(F.lit(1)).alias("votes"))
     best = F.min(F.struct((-F.col("votes")).alias("neg"), F.col("player").alias("player")))
     winners = per_bucket.groupBy("bucket_key", "bucket_start").agg(best.alias("w"))
