@@ -407,6 +407,24 @@ def official_scorer_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return official.official_scorer_comparison(top_scorers(spark, folder), table(spark, folder, "official_goals"))
 
 
+def _official(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return table(spark, folder, "match_schedule"), table(spark, folder, "official_goals")
+
+
+def tune_attribution_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall of the attribution for several bucket widths and minimum votes."""
+    from crowdscore.operators import settings
+
+    return settings.tune_attribution_settings(_lines(spark, folder), _roster(spark, folder), *_official(spark, folder))
+
+
+def discover_goal_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that surge right after official goals."""
+    from crowdscore.operators import goal_words
+
+    return goal_words.discover_goal_words(_records(spark, folder), _roster(spark, folder), *_official(spark, folder))
+
+
 # ---- timeline ---------------------------------------------------------------------------
 
 def _goal_flag():
@@ -434,6 +452,13 @@ def goal_events_merged(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.goal_events_merged(_scorers(spark, folder))
 
 
+def top_scorer_race(spark: SparkSession, folder: str) -> DataFrame:
+    """The standings after every day."""
+    from crowdscore.operators import timeline
+
+    return timeline.top_scorer_race(_scorers(spark, folder))
+
+
 def sliding_window_votes(spark: SparkSession, folder: str) -> DataFrame:
     """Scorers over ten-minute windows sliding by five."""
     from crowdscore.operators import timeline
@@ -623,6 +648,13 @@ def approx_top_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.top_hashtags(deduped)
 
 
+def leaderboard_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each player would lead if the tweets had fallen slightly differently."""
+    from crowdscore.operators import confidence
+
+    return confidence.leaderboard_confidence(votes_per_bucket(spark, folder))
+
+
 def sampled_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Leaderboard estimated from a 50% sample of lines, vote threshold scaled to the sample."""
     from crowdscore.plans.leaderboard import sampled_top_scorers

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdscore.operators.attribute import alias_table, mention_join
-from crowdscore.session import checkpoint_root
+from crowdscore.session import bounded_broadcast, checkpoint_root
 
 
 def mention_sets(tweets: DataFrame, roster: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def mention_sets(tweets: DataFrame, roster: DataFrame) -> DataFrame:
     aliases = alias_table(roster).where(F.col("tier") == "surname")
     owners = aliases.groupBy("alias").agg(F.min("pos").alias("owner"))
     owned = aliases.join(owners, "alias").where(F.col("pos") == F.col("owner")).drop("owner")
-    m = mention_join(tweets, F.broadcast(owned), keep=())
+    m = mention_join(tweets, bounded_broadcast(owned), keep=())
     per_tweet = m.groupBy("line_id").agg(F.array_sort(F.collect_set("pos")).alias("members"))
     return per_tweet.where(F.size("members") >= 2).groupBy("members").agg(F.count(F.lit(1)).alias("mult"))
 

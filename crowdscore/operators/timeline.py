@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdscore.functions.dates import bucket_key, bucket_start, utc_hour
+from crowdscore.functions.dates import bucket_key, bucket_start, utc_date, utc_hour
 from crowdscore.functions.patterns import GOAL_WORDS, MIN_VOTES, SENTINEL
 from crowdscore.functions.text import flatten_newlines, has_goal_word, has_scoreline
 from crowdscore.operators.attribute import elect
+from crowdscore.session import bounded_broadcast, stored
 
 
 def goal_events_merged(scorers: DataFrame, minutes: int = 5, sentinel: str = SENTINEL) -> DataFrame:
@@ -152,9 +153,26 @@ def top_per_group(df: DataFrame, group: str, order, k: int, rank_name: str = "ra
 def player_mentions_per_match(votes: DataFrame, hours: DataFrame, k: int = 3) -> DataFrame:
     """The k players with most votes from tweets created inside each match window."""
     v = votes.select("player", "created", utc_hour(F.col("created")).alias("hour"))
-    inside = v.join(F.broadcast(hours), "hour").where(
+    inside = v.join(bounded_broadcast(hours), "hour").where(
         (F.col("created") >= F.col("win_start")) & (F.col("created") < F.col("win_end"))
     )
     per = inside.groupBy("match_id", "player").agg(F.count(F.lit(1)).alias("mentions"))
     top = top_per_group(per, "match_id", [F.col("mentions").desc(), F.col("player")], k)
     return top.select("match_id", "rank", "player", "mentions")
+
+
+def top_scorer_race(scorers: DataFrame, sentinel: str = SENTINEL) -> DataFrame:
+    """The standings after each UTC day on which a player won a bucket: day, scorer, goals, total, place.
+
+    Everyone who has won a bucket so far has a row, also on days without one. Equal totals share a place.
+    """
+    won = scorers.where(F.col("scorer") != sentinel).groupBy(utc_date(F.col("bucket_start")).alias("day"), "scorer")
+    daily = stored(won.agg(F.count(F.lit(1)).alias("goals")), "goals-per-day")
+    last = daily.agg(F.max("day")).first()[0]
+    days = bounded_broadcast(daily.select("day").distinct())
+    since = daily.groupBy("scorer").agg(F.min("day").alias("first"))
+    grid = since.select("scorer", F.explode(F.sequence("first", F.lit(last).cast("date"))).alias("day")).join(days, "day", "left_semi")
+    filled = grid.join(daily, ["day", "scorer"], "left").withColumn("goals", F.coalesce("goals", F.lit(0).cast("long")))
+    running = filled.withColumn("total", F.sum("goals").over(Window.partitionBy("scorer").orderBy("day")))
+    place = F.rank().over(Window.partitionBy("day").orderBy(F.col("total").desc()))
+    return running.select("day", "scorer", "goals", "total", place.cast("int").alias("place"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from crowdscore.functions.patterns import FOLD_PAIRS, MIN_VOTES, SENTINEL
 from crowdscore.operators.attribute import attribute_scorers
 from crowdscore.operators.detect import detect_goal_tweets
+from crowdscore.operators.settings import tune_attribution_settings
 from crowdscore.operators.tally import goals_per_player, leaderboard_sort, scorer_lines_to_scorers
 from crowdscore.plans.leaderboard import top_scorers
 from crowdscore.sources.lines import read_line_files
@@ -74,3 +75,13 @@ def top_scorers_files(
     board = top_scorers(read_line_files(spark, inputs), load_roster_file(spark, roster_path), **settings)
     write_stage_tsv(board.select("scorer", F.col("goals").cast("string").alias("goals")), "scorer", "goals", output)
     return board
+
+
+def tune_files(
+    spark: SparkSession, inputs: Sequence[str] | str, roster_path: str, schedule: DataFrame, goals: DataFrame, **settings
+) -> DataFrame:
+    """Precision and recall over raw line files for several settings, against the official record.
+
+    settings are those of tune_attribution_settings: widths, min_votes, words, fold, sentinel.
+    """
+    return tune_attribution_settings(read_line_files(spark, inputs), load_roster_file(spark, roster_path), schedule, goals, **settings)
