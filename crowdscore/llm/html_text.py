@@ -1,4 +1,4 @@
-"""Main text of web pages, by a graphical model over the tree of block elements.
+"""Main text of web pages, by a graphical model over the tree of elements.
 
 Each element is main content or not. How likely depends on its own tag, class words, text
 and links, and on its parent: potentials on the edges make a child tend to be what its
@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -31,7 +32,9 @@ INLINE = frozenset(
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not page text.
-HIDDEN = frozenset("head iframe math noscript object script select style svg template textarea title".split())
+HIDDEN = frozenset("head iframe noscript object script select style svg template textarea title".split())
+# An inline element's end tag does not reach beyond these.
+BLOCKS_ENDING_INLINE = ("article", "aside", "blockquote", "body", "div", "footer", "header", "li", "main", "nav", "p", "section", "td", "th")
 # Elements that end when another of their own kind begins.
 CLOSED_BY_NEXT = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
@@ -42,88 +45,115 @@ _MARK = re.compile(r"""\bdata-main\s*=\s*"?([01])""")
 
 @dataclass
 class Page:
-    """The block elements of a page in page order, and its text blocks."""
+    """The elements of a page in page order, and its text blocks.
+
+    Blocks and named inline elements are elements of their own; other inline elements belong
+    to what they stand in. A text block is a list of pieces, each with its element.
+    """
 
     tags: list[str] = field(default_factory=list)
     names: list[str] = field(default_factory=list)
     parents: list[int] = field(default_factory=list)
+    inline: list[bool] = field(default_factory=list)
     text: list[int] = field(default_factory=list)
     linked: list[int] = field(default_factory=list)
-    blocks: list[tuple[int, str]] = field(default_factory=list)
+    blocks: list[list[tuple[int, str]]] = field(default_factory=list)
+
+    def add(self, tag: str, names: str, parent: int, inline: bool = False) -> int:
+        for column, value in zip((self.tags, self.names, self.parents, self.inline, self.text, self.linked), (tag, names, parent, inline, 0, 0)):
+            column.append(value)
+        return len(self.tags) - 1
+
+
+class _Open:
+    """The elements that are open, each with its place in the page; any is found without a walk through all."""
+
+    def __init__(self, root: int):
+        self.stack = [(root, "#page")]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+
+    def push(self, element: int, tag: str) -> None:
+        self.places[tag].append(len(self.stack))
+        self.stack.append((element, tag))
+
+    def close(self, tags: tuple[str, ...], stop: tuple[str, ...] = ()) -> None:
+        """End the innermost of the tags and all in it, unless one of `stop` stands between."""
+        at = max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+        if at > max((self.places[t][-1] for t in stop if self.places[t]), default=0):
+            while len(self.stack) > at:
+                self.places[self.stack.pop()[1]].pop()
 
 
 def parse(source: str) -> Page:
     """Read a page, well formed or not; a truncated one as far as it goes."""
-    page = Page(["#page"], [""], [-1], [0], [0])
-    stack = [(0, "#page")]
-    run: list[str] = []
+    page = Page()
+    inside = _Open(page.add("#page", "", -1))
+    run: list[tuple[int, str]] = []
     links = at = 0
+    formula = False
 
     def end_block() -> None:
-        if run:
-            words = " ".join("".join(run).split())
-            run.clear()
-            if words:
-                page.blocks.append((stack[-1][0], words))
-
-    def close(tags: tuple[str, ...], stop: tuple[str, ...] = ()) -> None:
-        for k in range(len(stack) - 1, 0, -1):
-            if stack[k][1] in tags:
-                del stack[k:]
-                return
-            if stack[k][1] in stop:
-                return
+        if any(piece.strip() for _, piece in run):
+            page.blocks.append(run.copy())
+        run.clear()
 
     while m := _TOKEN.match(source, at):
         at = m.end()
         tag = m[2]
+        element = inside.stack[-1][0]
         if tag is None:
             if m[0][0] != "<" or m[0] == "<":
                 piece = html.unescape(m[0])
-                run.append(piece)
+                run.append((element, piece))
                 size = len(piece.strip())
-                page.text[stack[-1][0]] += size
+                page.text[element] += size
                 if links:
-                    page.linked[stack[-1][0]] += size
+                    page.linked[element] += size
             continue
         tag = tag.lower()
+        if tag == "math":
+            formula = not m[1]
+        if formula or tag == "math":
+            continue
         if tag == "a":
             links = 0 if m[1] else 1
         if tag in INLINE:
             if tag == "br":
-                run.append(" ")
+                run.append((element, " "))
+            elif m[1]:
+                inside.close((tag,), BLOCKS_ENDING_INLINE)
+            elif tag not in VOID:
+                inside.push(page.add(tag, m[3], element, True) if _NAMES.search(m[3]) else element, tag)
             continue
         end_block()
         if m[1]:
-            close((tag,), ("td", "th", "table") if tag in ("p", "li") else ())
+            inside.close((tag,), ("td", "th", "table") if tag in ("p", "li") else ())
         elif tag in HIDDEN:
             if tag != "head" and not m[3].endswith("/"):
                 end = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.I).search(source, at)
                 at = end.end() if end else len(source)
         elif tag not in VOID:
             links = 0
-            close(("p",), ("td", "th", "button", "object"))
+            inside.close(("p",), ("td", "th", "button", "object"))
             if tag in CLOSED_BY_NEXT:
-                close(CLOSED_BY_NEXT[tag], ("ul", "ol", "dl", "table", "select"))
-            page.parents.append(stack[-1][0])
-            stack.append((len(page.tags), tag))
-            page.tags.append(tag)
-            page.names.append(m[3])
-            page.text.append(0)
-            page.linked.append(0)
+                inside.close(CLOSED_BY_NEXT[tag], ("ul", "ol", "dl", "table", "select"))
+            inside.push(page.add(tag, m[3], inside.stack[-1][0]), tag)
     end_block()
     return page
 
 
 def features(page: Page) -> list[tuple[str, ...]]:
-    """What is known of each element by itself: tag, words of its names, length and links of its text."""
+    """What is known of each element by itself: tag, words of its names, length and links of its text.
+
+    Of an inline element only the names count: how long it is says nothing.
+    """
     found = []
-    for tag, names, text, linked in zip(page.tags, page.names, page.text, page.linked, strict=True):
-        own = ["any", "<" + tag]
+    for tag, names, inline, text, linked in zip(page.tags, page.names, page.inline, page.text, page.linked, strict=True):
+        own = ["inline"] if inline else ["any", "<" + tag]
         if names:
             for m in _NAMES.finditer(names):
                 own += {w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", m[1] or m[2] or m[3] or "")}
-        if text:
+        if text and not inline:
             own.append(f"text {min(3, len(str(text)))}")
             own.append("links" if 2 * linked > text else "no links")
         found.append(tuple(own))
@@ -176,7 +206,8 @@ class TreeModel:
         get = self.weights.get
         own = [sum(get(f, 0.0) for f in fs) for fs in features(page)]
         content, _ = marginals(page.parents, own, self.edge)
-        return "\n".join(text for node, text in page.blocks if content[node] >= 0.5)
+        kept = ("".join(piece for node, piece in block if content[node] >= 0.5) for block in page.blocks)
+        return "\n".join(text for block in kept if (text := " ".join(block.split())))
 
 
 def train(pages: list[str], passes: int = 80, rate: float = 0.6, decay: float = 0.0005) -> TreeModel:

@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,8 +96,9 @@ def test_page_model_on_unseen_pages(pages_model):
             truth[i] = 1 if 'data-main="1"' in page.names[i] else 0 if 'data-main="0"' in page.names[i] else truth[page.parents[i]]
         own = [sum(pages_model.weights.get(f, 0) for f in fs) for fs in html_text.features(page)]
         content, _ = html_text.marginals(page.parents, own, pages_model.edge)
-        right += sum((content[n] >= 0.5) == truth[n] for n, _ in page.blocks)
-        blocks += len(page.blocks)
+        pieces = [n for block in page.blocks for n, _ in block]
+        right += sum((content[n] >= 0.5) == truth[n] for n in pieces)
+        blocks += len(pieces)
     assert right > 0.97 * blocks
 
 
@@ -165,3 +167,40 @@ def test_archives_of_both_versions_round_trip(spark, tmp_path):
     assert len(again) == 2 and all(r.refers_to == first[r.payload_digest].record_id for r in again)
     assert {r.date for r in rows if r.url.endswith(" b")} == {"2031-06-12T10:11:11Z", "2031-06-12T10:11:12Z"}
     assert first[web_archives.digest(binary)].date == "2031-06-12T10:11:11Z"
+
+
+SENTENCE = "The river and its towns have long been known for trade in wool, salt and glass, and people still come."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body><nav><a href=/>Home</a></nav><h1>Trade</h1><p>{s}</p><p>{s} {s}</p><footer>Copyright</footer></body>",
+        "<body><div class=qzx><ul><li><a href=/>Home</a><li><a href=/b>News</a></ul></div><div class=kq7><h1>Trade</h1><p>{s}</p><p>{s} {s}</p></div></body>",
+        "<main><h1>Trade</h1><p>{s}</p><aside><p>Also read: {s}</p></aside><p>{s} <span class=ad>Buy now</span>{s}</p></main>",
+        "<main><h1>Trade</h1><p>{s}</p><div class=teasers><p>Next: {s}</p></div><p>{s} <a class=zq href=/x>{s}</a></p></main>",
+        "<article><h1>Trade</h1><p>{s}</p><p>{s} {s}</p><footer><p>Written by nobody</p></footer></article>",
+    ],
+)
+def test_unmarked_articles_are_kept_and_marked_parts_dropped(pages_model, page):
+    assert pages_model.main_text(page.format(s=SENTENCE)) == f"Trade\n{SENTENCE}\n{SENTENCE} {SENTENCE}"
+
+
+def test_formulas_stay_in_their_paragraph(pages_model):
+    page = f"<article><p>{SENTENCE} Here <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>"
+    assert pages_model.main_text(page) == f"{SENTENCE} Here x=2 holds."
+
+
+@pytest.mark.parametrize("opening", ["<div>", "<p><button><div>", "<span class=a>", "<li><b>"])
+def test_deep_nesting_takes_linear_time(opening):
+    start = time.process_time()
+    assert html_text.parse(opening * 20_000 + SENTENCE + "</p></div></span>" * 20_000).blocks
+    assert time.process_time() - start < 3
+
+
+def test_pages_with_nulls_and_other_columns(spark, pages_model):
+    rows = [(1, None, None, "x"), (None, "u", "", "x"), (2, "u", f"<article><p>{SENTENCE}</p></article>", "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    want = {(1, None, "", 0), (None, "u", "", 0), (2, "u", SENTENCE, len(SENTENCE))}
+    assert {tuple(r) for r in html_text.extract_text(pages, pages_model).collect()} == want
+    assert html_text.extract_text(pages.limit(0), pages_model).isEmpty()
