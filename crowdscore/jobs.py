@@ -425,6 +425,21 @@ def discover_goal_words(spark: SparkSession, folder: str) -> DataFrame:
     return goal_words.discover_goal_words(_records(spark, folder), _roster(spark, folder), *_official(spark, folder))
 
 
+def explain_missed_goals(spark: SparkSession, folder: str) -> DataFrame:
+    """For each official goal, how far the tweets got towards finding it."""
+    from crowdscore.operators import match_reports
+
+    tweets = decode.parse_tweets(_lines(spark, folder))
+    return match_reports.explain_missed_goals(tweets, _roster(spark, folder), *_official(spark, folder))
+
+
+def crowd_match_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Every match's final score by the tweets and by the official record."""
+    from crowdscore.operators import match_reports
+
+    return match_reports.crowd_match_results(_records(spark, folder), *_official(spark, folder))
+
+
 # ---- timeline ---------------------------------------------------------------------------
 
 def _goal_flag():

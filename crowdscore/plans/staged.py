@@ -1,9 +1,8 @@
 """The leaderboard as three jobs handing over 'key TAB value' folders, resumable after a stop.
 
-Each stage writes into a fresh attempt folder under its stage folder. Spark's
-output committer writes _SUCCESS only after the whole output is committed, so an
-attempt with _SUCCESS is complete; on restart a complete stage is reused and an
-incomplete attempt is ignored (left in place) and the stage is redone in a new one.
+Each stage has one folder. It is written elsewhere first and takes its place once it is
+complete, so a stopped and restarted run leaves the same stage files as one that was never
+stopped. Complete stages are reused; what an incomplete one left is set aside.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from crowdscore.functions.patterns import MIN_VOTES, SENTINEL
 from crowdscore.operators.attribute import attribute_scorers
 from crowdscore.operators.detect import detect_goal_tweets
 from crowdscore.operators.tally import leaderboard_sort, scorer_lines_to_scorers
-from crowdscore.session import list_folders, path_exists
+from crowdscore.session import move_folder, path_exists
 from crowdscore.sources.stage_files import split_stage_line, write_stage_tsv
 
 STAGES = ("goal_definer_output", "goal_scorer_definer_output", "goal_player_count_output")
@@ -28,21 +27,15 @@ def read_stage_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path)
 
 
-def complete_attempt(spark: SparkSession, stage_folder: str) -> str | None:
-    """The first attempt folder of a stage holding _SUCCESS, if any."""
-    for attempt in list_folders(spark, stage_folder):
-        if path_exists(spark, f"{attempt}/_SUCCESS"):
-            return attempt
-    return None
-
-
-def _run_stage(spark: SparkSession, stage_folder: str, build, key: str, value: str) -> str:
-    done = complete_attempt(spark, stage_folder)
-    if done is not None:
-        return done
-    attempt = f"{stage_folder}/attempt-{uuid.uuid4().hex[:12]}"
+def _run_stage(spark: SparkSession, base: str, stage: str, build, key: str, value: str) -> str:
+    folder, attempt = f"{base}/{stage}", f"{base}/.attempts/{stage}-{uuid.uuid4().hex[:12]}"
+    if path_exists(spark, f"{folder}/_SUCCESS"):
+        return folder
     write_stage_tsv(build(), key, value, attempt)
-    return attempt
+    if path_exists(spark, folder):
+        move_folder(spark, folder, f"{attempt}-before")
+    move_folder(spark, attempt, folder)
+    return folder
 
 
 def top_scorers_staged(
@@ -55,7 +48,7 @@ def top_scorers_staged(
 ) -> DataFrame:
     """Detect, attribute and tally as three file-connected jobs under run_folder; returns the ranked leaderboard."""
     base = run_folder.rstrip("/")
-    s1 = _run_stage(spark, f"{base}/{STAGES[0]}", lambda: detect_goal_tweets(lines), "bucket_key", "text")
+    s1 = _run_stage(spark, base, STAGES[0], lambda: detect_goal_tweets(lines), "bucket_key", "text")
 
     def stage2():
         k, v = split_stage_line(F.col("value"))
@@ -64,13 +57,13 @@ def top_scorers_staged(
         ).where(F.col("text") != "")
         return attribute_scorers(saved, roster, min_votes, sentinel, keep=("bucket_key",))
 
-    s2 = _run_stage(spark, f"{base}/{STAGES[1]}", stage2, "bucket_key", "scorer")
+    s2 = _run_stage(spark, base, STAGES[1], stage2, "bucket_key", "scorer")
 
     def stage3():
         scorers = scorer_lines_to_scorers(read_stage_lines(spark, s2))
         return scorers.groupBy("scorer").agg(F.count(F.lit(1)).cast("string").alias("goals"))
 
-    s3 = _run_stage(spark, f"{base}/{STAGES[2]}", stage3, "scorer", "goals")
+    s3 = _run_stage(spark, base, STAGES[2], stage3, "scorer", "goals")
     k, v = split_stage_line(F.col("value"))
     final = read_stage_lines(spark, s3).select(k.alias("scorer"), v.cast("bigint").alias("goals"))
     return leaderboard_sort(final)

@@ -62,6 +62,15 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory())
 
 
+def move_folder(spark: SparkSession, path: str, target: str) -> None:
+    """Give a folder another place on its file system."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(hadoop(target).getParent())
+    if not fs.rename(hadoop(path), hadoop(target)):
+        raise OSError(f"could not move {path} to {target}")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """df written to a new work folder and read from there, so that later steps do not repeat what made it."""
     path = new_work_folder(df.sparkSession, name)
