@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 
 from crowdscore.functions.patterns import FOLD_PAIRS, MIN_VOTES, SENTINEL
 from crowdscore.functions.text import name_search_text, tokens, whole_word_in
-from crowdscore.session import bounded_broadcast
+from crowdscore.session import bounded_broadcast, stored
 from crowdscore.sources.roster import roster_aliases
 
 BUCKET = ("bucket_key", "bucket_start")
 
 
 def alias_table(roster: DataFrame, pairs=None) -> DataFrame:
-    """The roster's aliases, marked for broadcast when small, with the record's country."""
-    return bounded_broadcast(roster_aliases(roster, pairs, "country"))
+    """The roster's aliases, marked for broadcast when small, with the record's country.
+
+    They are written once, so that a job that uses them several times parses the roster once.
+    """
+    return bounded_broadcast(stored(roster_aliases(roster, pairs, "country"), "aliases"))
 
 
 def mention_join(

@@ -33,11 +33,14 @@ def leaderboard_confidence(per_bucket: DataFrame, runs: int = RUNS, seed: int =
 
     per_bucket: bucket_key, player, votes. In each run every vote counts as often as chance
     has it, once on average, and the buckets elect anew; so the work grows with buckets and
-    players and not with tweets. Columns: player, goals, mean_goals, low_goals and
+    players and not with tweets. Only buckets that somebody won take part: of the many with a
+    vote or two, chance alone would lift some over the minimum in every run. Columns: player, goals, mean_goals, low_goals and
     high_goals (between them lies the share `level` of all runs) and lead_share (of the runs
     led; players who lead together share the run). The same seed gives the same result.
     """
-    counts = stored(per_bucket.select("bucket_key", "player", "votes"), "vote-counts")
+    most = F.max("votes").over(Window.partitionBy("bucket_key"))
+    won = per_bucket.select("bucket_key", "player", "votes", most.alias("most")).where(F.col("most") >= min_votes)
+    counts = stored(won.drop("most"), "vote-counts")
     seeded = counts.withColumn("seed", F.xxhash64("bucket_key", "player", F.lit(seed)))
     drawn = seeded.mapInPandas(_resample(runs), "bucket_key string, player string, run int, votes long")
     # Run -1 is the vote as it was cast.

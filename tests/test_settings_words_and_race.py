@@ -91,12 +91,14 @@ def test_race(spark, folder):
 
 def test_confidence(spark):
     rows = [(f"b{i}", "Sure", 40) for i in range(5)] + [("b9", "Close", 3), ("b8", "Even", 30), ("b8", "Odd", 30)]
+    rows += [(f"w{i}", "Weak", 2) for i in range(50)]
     votes = spark.createDataFrame(rows, "bucket_key string, player string, votes long")
     got = {r.player: r for r in leaderboard_confidence(votes, runs=2000).collect()}
     assert (got["Sure"].goals, got["Sure"].low_goals, got["Sure"].high_goals, got["Sure"].lead_share) == (5, 5, 5, 1)
     # Three votes reach the minimum of three again in 57.7% of all draws.
     assert got["Close"].mean_goals == pytest.approx(0.577, abs=0.04) and got["Close"].goals == 1
     assert got["Even"].mean_goals + got["Odd"].mean_goals == pytest.approx(1, abs=0.01)
+    assert "Weak" not in got
     assert (got["Odd"].goals, got["Odd"].low_goals, got["Odd"].high_goals) == (0, 0, 1)
     again = leaderboard_confidence(votes.repartition(5), runs=2000).collect()
     assert {r.player: r for r in again} == got
