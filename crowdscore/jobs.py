@@ -251,6 +251,20 @@ def late_tweet_report(spark: SparkSession, folder: str) -> DataFrame:
     return records.late_tweet_report(_records(spark, folder))
 
 
+def lateness_limit_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Votes and bucket scorers that the live leaderboard would lose under each lateness limit."""
+    from crowdscore.operators import lateness
+
+    return lateness.lateness_limit_cost(decode.parse_tweets(_lines(spark, folder), "received_at"), _roster(spark, folder))
+
+
+def reporter_trust(spark: SparkSession, folder: str) -> DataFrame:
+    """How well other accounts bear out each account's goal reports."""
+    from crowdscore.operators import trust
+
+    return trust.reporter_trust(trust.reports(_records(spark, folder), _roster(spark, folder)))
+
+
 def top_posters(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 accounts with most tweets."""
     from crowdscore.operators import records
@@ -287,6 +301,13 @@ def scorer_run_disagreement(spark: SparkSession, folder: str) -> DataFrame:
     return runs.scorer_run_disagreement(table(spark, folder, "scorer_lines"))
 
 
+def audit_saved_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every run's saved scorers next to a recount of its saved goal tweets."""
+    from crowdscore.operators import runs
+
+    return runs.audit_saved_runs(table(spark, folder, "goal_tweet_lines"), table(spark, folder, "scorer_lines"), _roster(spark, folder))
+
+
 def reattribute_saved_goal_tweets(spark: SparkSession, folder: str) -> DataFrame:
     """Attribution rerun on saved goal-tweet lines with roster 2."""
     saved = stage_files.scan_stage_tsv(table(spark, folder, "goal_tweet_lines")).withColumnRenamed("value", "text")
@@ -316,6 +337,24 @@ def incremental_leaderboard_upsert(spark: SparkSession, folder: str) -> DataFram
     return published_leaderboard(store)
 
 
+def purge_deleted_tweets(spark: SparkSession, folder: str) -> DataFrame:
+    """Bucket scorers stored day by day of arrival, without the votes of tweets deleted since."""
+    from crowdscore.functions.dates import utc_date
+    from crowdscore.plans.purge import PurgedVotes, decode_batch
+    from crowdscore.session import new_work_folder
+
+    lines = _lines(spark, folder).withColumn("day", utc_date(F.col("received_at")).cast("string"))
+    # The corpus is decoded once and stored by day of arrival.
+    path = new_work_folder(spark, "arrivals")
+    arrivals = decode_batch(lines, _roster(spark, folder), "day")
+    arrivals.write.partitionBy("day").parquet(path)
+    stored = spark.read.schema(arrivals.schema).parquet(path)
+    store = PurgedVotes(spark, new_work_folder(spark, "purged-votes"))
+    for r in lines.select("day").distinct().orderBy("day").collect():
+        store.merge(r.day, stored.where(F.col("day") == r.day))
+    return store.scorers()
+
+
 def top_scorers_staged(spark: SparkSession, folder: str) -> DataFrame:
     """The leaderboard as three resumable file-connected stages."""
     from crowdscore.plans.staged import top_scorers_staged as staged

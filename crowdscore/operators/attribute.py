@@ -124,6 +124,17 @@ def elect(
     )
 
 
+def elect_counts(
+    counts: DataFrame,
+    min_votes: int = MIN_VOTES,
+    sentinel: str = SENTINEL,
+    keep: Sequence[str] = ("bucket_key",),
+) -> DataFrame:
+    """The same from counted votes (keep..., player, votes), which may hold several rows per player."""
+    totals = counts.groupBy(*keep, "player").agg(F.sum("votes").alias("votes"))
+    return vote_threshold(bucket_winner(totals, keep), min_votes, sentinel, keep)
+
+
 def attribute_votes(
     goal_tweets: DataFrame, roster: DataFrame, keep: Sequence[str] = BUCKET, pairs=FOLD_PAIRS, compat: bool = True
 ) -> DataFrame:

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdscore.functions.text import tokens, whole_word_pattern
+from crowdscore.functions.text import flatten_newlines, name_search_text, tokens, whole_word_pattern
+from crowdscore.operators.detect import is_goal_tweet, with_bucket
 from crowdscore.sources.roster import TIER_STEP, roster_aliases
 
 # Largest number of aliases that a plan carries as constants.
@@ -50,3 +51,20 @@ class RowVotes:
 def is_surname(priority: Column) -> Column:
     """Whether a vote was won by a surname, and not by a first name or by nobody."""
     return F.coalesce(priority < TIER_STEP, F.lit(False))
+
+
+def tweet_votes(tweets: DataFrame, roster: DataFrame, *keep: str) -> DataFrame:
+    """Every decoded tweet with what it reports: keep..., bucket_key, bucket_start, text, is_goal and player.
+
+    tweets needs text and created. text is flattened; is_goal says whether it is a goal tweet
+    with a readable date, and player whom it votes for, null if nobody. No tweet is left out.
+    """
+    rules = RowVotes(roster)
+    flat = flatten_newlines(F.col("text"))
+    # Behind generators, so that each test is made once however often its result is used.
+    seen = tweets.select(*keep, "created", F.inline(F.array(F.struct(flat.alias("text"), is_goal_tweet(flat).alias("goal")))))
+    is_goal = F.col("goal") & F.col("created").isNotNull()
+    vote = F.struct(is_goal.alias("is_goal"), F.when(is_goal, rules.priority(name_search_text(F.col("text")))).alias("priority"))
+    voted = with_bucket(seen.select(*keep, "created", "text", F.inline(F.array(vote))))
+    columns = dict.fromkeys((*keep, "bucket_key", "bucket_start", "text", "is_goal"))
+    return voted.select(*columns, rules.player(F.col("priority")).alias("player"))

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdscore.sources.stage_files import split_stage_line
+from crowdscore.functions.patterns import MIN_VOTES
+from crowdscore.operators.attribute import attribute_scorers
+from crowdscore.sources.stage_files import scan_stage_tsv, split_stage_line
 
 
 def valid_scorer_lines(lines: DataFrame) -> DataFrame:
     """Scorer lines with a TAB and a non-empty second field: bucket_key, scorer, run, modified_at, line_id."""
     key, val = split_stage_line(F.col("value"))
-    run = F.regexp_extract(F.col("source_file"), r"\A(.*)/goal_scorer_definer_output", 1)
+    run = F.regexp_extract(F.col("source_file"), r"\A(.*?)/goal_scorer_definer_output", 1)
     return lines.where(F.instr(F.col("value"), "\t") > 0).select(
         key.alias("bucket_key"), val.alias("scorer"), run.alias("run"), "modified_at", "line_id"
     ).where(F.col("scorer") != "")
@@ -51,6 +53,31 @@ def scorer_run_disagreement(lines: DataFrame) -> DataFrame:
     return agg.where(F.col("scorers") >= 2)
 
 
+def _of_runs(lines: DataFrame, folder: str) -> DataFrame:
+    """The lines that a run saved in its folder of that name, with the run's own folder as `run`."""
+    inside = lines.where(F.contains("source_file", F.lit(f"/{folder}")))
+    return inside.withColumn("run", F.substring_index("source_file", f"/{folder}", 1))
+
+
+def audit_saved_runs(goal_lines: DataFrame, scorer_lines: DataFrame, roster: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
+    """Every run's saved scorers next to a recount of its saved goal tweets: run, bucket_key, saved, recount, verdict.
+
+    verdict is `same`, `different`, `not_saved` (the run has votes but no scorer for the
+    bucket) or `no_votes` (a scorer but no votes). Names must be equal to the letter. Lines
+    outside the runs' folders are left out.
+    """
+    goals = _of_runs(goal_lines, "goal_definer_output")
+    texts = scan_stage_tsv(goals, "run").withColumnRenamed("value", "text")
+    recount = attribute_scorers(texts, roster, min_votes, keep=("run", "bucket_key")).select("run", "bucket_key", F.col("scorer").alias("recount"))
+    newest = F.max(F.struct("modified_at", "line_id", "scorer")).getField("scorer").alias("saved")
+    saved = valid_scorer_lines(_of_runs(scorer_lines, "goal_scorer_definer_output")).groupBy("run", "bucket_key").agg(newest)
+    verdict = (
+        F.when(F.col("saved").isNull(), "not_saved").when(F.col("recount").isNull(), "no_votes")
+        .when(F.col("saved") == F.col("recount"), "same").otherwise("different")
+    )
+    return saved.join(recount, ["run", "bucket_key"], "full").select("run", "bucket_key", "saved", "recount", verdict.alias("verdict"))
+
+
 _VALID_SCORER_LINES_SQL = """
 WITH v AS (
   SELECT split_part(value, chr(9), 1) AS bucket_key,
