@@ -3,8 +3,8 @@
 A window as long as an item slides over each document; for a longer item the whole document
 is the window. Its 64-bit SimHash is looked up
 among the items' fingerprints: cut into four blocks, two fingerprints within 19 bits of
-each other are within 4 bits in some block, so a table of each block's neighbourhood
-finds them all. What it finds is confirmed on the full weighted word shingles, where a
+each other are within 4 bits in some block, so looking up all values that near to each of
+its blocks finds them all. What it finds is confirmed on the full weighted word shingles, where a
 shingle weighs as often as it occurs.
 
 A window can only reach the similarity if enough of its shingles occur in items of its
@@ -27,8 +27,9 @@ from crowdscore.llm.words import hashed_words, shingles
 WORDS = 5
 SIMILARITY = 0.8
 RADIUS = 19
-# Items compared in one pass over the documents (about); a larger benchmark takes several.
-ITEMS = 1000
+# Bytes of items compared in one pass over the documents (about), some 100,000 questions; a
+# larger benchmark takes several passes.
+ITEM_BYTES = 1 << 25
 
 _BITS = np.arange(64, dtype=np.uint64)
 _NEAR = np.array([x for x in range(1 << 16) if x.bit_count() <= RADIUS // 4], dtype=np.int64)
@@ -43,6 +44,13 @@ def _signs(hashes: np.ndarray) -> np.ndarray:
     return ((hashes[:, None] >> _BITS) & np.uint64(1)).astype(np.int32) * 2 - 1
 
 
+def _ranges(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions from first[i] up to end[i], each with its i: (i, position)."""
+    sizes = end - first
+    i = np.repeat(np.arange(len(sizes)), sizes)
+    return i, np.arange(len(i)) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+
+
 def similarity(a: Counter, b: Counter) -> float:
     """Weighted Jaccard similarity: shared weight over joint weight."""
     return (a & b).total() / max(1, (a | b).total())
@@ -55,21 +63,22 @@ class Benchmark:
         self.ids = [i for i, _ in items]
         self.sizes = np.array([len(w) for _, w in items])
         self.short = sorted({len(w) for _, w in items if len(w) < WORDS})
-        found = [shingles(w, WORDS) for _, w in items]
-        self.lengths_of: dict[int, set[int]] = {}
-        for size, hashes in zip(self.sizes.tolist(), found, strict=True):
-            for h in hashes.tolist():
-                self.lengths_of.setdefault(h, set()).add(size)
-        self.weights = [Counter(s.tolist()) for s in found]
-        self.prints = np.array([fingerprint(_signs(s).sum(axis=0)) for s in found], dtype=np.uint64)
-        self.known = np.unique(np.concatenate(found))
+        self.shingles = [shingles(w, WORDS) for _, w in items]
+        self.prints = np.array([fingerprint(_signs(s).sum(axis=0)) for s in self.shingles], dtype=np.uint64)
+        # Every shingle with the length of each item that has it, in the order of the shingles.
+        known, lengths = np.concatenate(self.shingles), np.repeat(self.sizes, [len(s) for s in self.shingles])
+        order = np.lexsort((lengths, known))
+        known, lengths = known[order], lengths[order]
+        new = np.concatenate([[True], (known[1:] != known[:-1]) | (lengths[1:] != lengths[:-1])])
+        self.known, self.lengths = known[new], lengths[new]
         self.maybe = np.zeros(1 << 20, dtype=bool)
         self.maybe[self.known >> np.uint64(44)] = True
+        # For each block the items in the order of its value, and where each value starts.
         self.blocks = []
         for b in range(4):
-            near = (self._block(self.prints, b)[:, None] ^ _NEAR).ravel()
-            order = np.argsort(near, kind="stable")
-            self.blocks.append((np.searchsorted(near[order], np.arange((1 << 16) + 1)), order // len(_NEAR)))
+            value = self._block(self.prints, b)
+            order = np.argsort(value, kind="stable")
+            self.blocks.append((np.searchsorted(value[order], np.arange((1 << 16) + 1)), order))
 
     @staticmethod
     def _block(prints: np.ndarray, b: int) -> np.ndarray:
@@ -78,7 +87,10 @@ class Benchmark:
     def within_radius(self, prints: np.ndarray) -> Iterator[tuple[int, int]]:
         """(window, item) for all pairs of fingerprints at most RADIUS bits apart."""
         for w, value in enumerate(prints):
-            near = [items[at[k] : at[k + 1]] for b, (at, items) in enumerate(self.blocks) for k in [int(value >> np.uint64(16 * b)) & 0xFFFF]]
+            near = []
+            for b, (at, items) in enumerate(self.blocks):
+                values = (int(value >> np.uint64(16 * b)) & 0xFFFF) ^ _NEAR
+                near.append(items[_ranges(at[values], at[values + 1])[1]])
             near = np.unique(np.concatenate(near))
             for i in near[np.bitwise_count(self.prints[near] ^ value) <= RADIUS]:
                 yield w, int(i)
@@ -99,19 +111,21 @@ class Benchmark:
                 continue
             hashes = shingles(words, k)
             places = np.flatnonzero(self._in_benchmark(hashes))
-            of = [self.lengths_of[h] for h in hashes[places].tolist()]
-            for size in sorted({x for sizes in of for x in sizes if min(x, WORDS) == min(k, len(words))}):
+            seen = hashes[places]
+            i, at = _ranges(np.searchsorted(self.known, seen), np.searchsorted(self.known, seen, side="right"))
+            places, lengths = places[i], self.lengths[at]
+            for size in np.unique(lengths[np.minimum(lengths, WORDS) == min(k, len(words))]).tolist():
                 whole = max(1, size - WORDS + 1)
                 n = min(whole, len(hashes))
                 hits = np.zeros(len(hashes) + 1, np.int64)
-                hits[places[[size in sizes for sizes in of]] + 1] = 1
+                hits[places[lengths == size] + 1] = 1
                 hits = np.cumsum(hits)
                 starts = np.flatnonzero(hits[n:] - hits[:-n] >= SIMILARITY * whole)
                 prints = np.array([fingerprint(_signs(hashes[s : s + n]).sum(axis=0)) for s in starts], np.uint64)
                 for w, i in self.within_radius(prints):
                     if self.sizes[i] == size:
                         start = int(starts[w])
-                        found = similarity(Counter(hashes[start : start + n].tolist()), self.weights[i])
+                        found = similarity(Counter(hashes[start : start + n].tolist()), Counter(self.shingles[i].tolist()))
                         if found >= SIMILARITY and found > best.get(i, (0.0, 0))[0]:
                             best[i] = found, start
         return best
@@ -125,7 +139,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Repeated rows are reported each. Words are compared with A-Z lower-cased.
     """
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
-    passes = -(-items.count() // ITEMS)
+    passes = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // ITEM_BYTES)
     kind = "doc_id long, item_id long, similarity double, first_word long, n_words long"
     found = docs.sparkSession.createDataFrame([], kind)
     for k in range(passes):

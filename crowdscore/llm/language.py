@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from crowdscore.llm.learn import held_out
+from crowdscore.llm.learn import LONGEST_TEXT, TRAINING_BYTES, held_out, within_bytes
 from crowdscore.llm.tables import table
 from crowdscore.llm.words import text_bytes
 
@@ -82,24 +82,30 @@ def train(texts: list[str], langs: list[str], seed: int = 5) -> tuple[list[str],
     # Short pieces too, as some documents are only a few words long.
     short = [t[i : i + 40] for t, i in ((t, int(rng.integers(max(1, len(t) - 40)))) for t in texts)]
     data, at = text_bytes(pa.array([*texts, *short], pa.string()))
-    of = np.array([names.index(x) for x in [*langs, *langs]])
-    rows, own = [], []
-    for block, owners in _blocks(data, at):
-        # Two segments of a text at most, so that long texts do not outweigh the others.
-        taken = [k for k, (i, _) in enumerate(owners) if k < 2 or owners[k - 2][0] != i]
-        rows.append(_normal(block[taken]).astype(np.float16))
-        own += [of[owners[k][0]] for k in taken]
-    x, own = np.concatenate(rows), np.array(own)
-    marks = x[np.concatenate([rng.permutation(np.flatnonzero(own == c))[: -(-LANDMARKS // len(names))] for c in range(len(names))])].astype(np.float32)
+    segments = -(-np.diff(at) // SEGMENT)
+    own = np.repeat([names.index(x) for x in [*langs, *langs]], segments)
+    # All segments of a text weigh as much as a short text's only one, and all languages the same.
+    weight = np.repeat(1 / np.maximum(segments, 1), segments)
+    chosen = []
+    for c in range(len(names)):
+        mine = np.flatnonzero(own == c)
+        several = min(len(mine), -(-LANDMARKS // len(names)))
+        chosen.append(rng.choice(mine, several, replace=False, p=weight[mine] / weight[mine].sum()))
+    chosen = np.sort(np.concatenate(chosen))
+    # Presence rows are made twice, for the landmarks and for all, as keeping them would take much memory.
+    marks, first = [], 0
+    for rows, _ in _blocks(data, at):
+        marks.append(_normal(rows[chosen[(chosen >= first) & (chosen < first + len(rows))] - first]))
+        first += len(rows)
+    marks = np.concatenate(marks)
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     root = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
-    # Block by block, as single precision for all rows at once would take the most memory.
-    z = np.concatenate([(x[i : i + 256].astype(np.float32) @ marks.T) @ root for i in range(0, len(x), 256)])
-    share = np.bincount(own, minlength=len(names)) / len(own)
-    weight = 1 / share[own] / len(own)
+    z = np.concatenate([(_normal(rows) @ marks.T) @ root for rows, _ in _blocks(data, at)])
+    ridge = RIDGE / weight.sum() * np.eye(z.shape[1])
+    weight /= np.bincount(own, weight, len(names))[own]
     goal = np.where(own[:, None] == np.arange(len(names)), 1.0, -1.0)
-    ridge = np.linalg.solve((z * weight[:, None]).T @ z + RIDGE / len(own) * np.eye(z.shape[1]), (z * weight[:, None]).T @ goal)
-    return names, (marks.T @ (root @ ridge)).astype(np.float32)
+    solved = np.linalg.solve((z * weight[:, None]).T @ z + ridge, (z * weight[:, None]).T @ goal)
+    return names, (marks.T @ (root @ solved)).astype(np.float32)
 
 
 def margins(weights: np.ndarray, data: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -124,10 +130,14 @@ def rows_per_language(counts: list[int], rows: int) -> int:
 
 
 def fit_languages(docs: DataFrame, rows: int = TRAINING_ROWS) -> tuple[list[str], np.ndarray]:
-    """Learn from about `rows` documents that are not held out, with some of every language."""
+    """Learn from about `rows` documents that are not held out, with some of every language.
+
+    They have about TRAINING_BYTES at most, which languages share evenly too.
+    """
     usable = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")) & F.col("text").rlike(r"\p{L}"))
     counts = usable.groupBy("lang").agg(F.count("*").alias("n"))
-    most = rows_per_language([r.n for r in counts.collect()], rows)
+    sizes = [r.n for r in counts.collect()]
+    most = rows_per_language(sizes, rows)
     # A hash picks at least twice as many of each language as wanted, so that few rows are ranked.
     chance = F.pmod(F.xxhash64("doc_id", "lang"), F.lit(1 << 30))
     likely = usable.select("doc_id", "lang", chance.alias("chance")).join(F.broadcast(counts), "lang")
@@ -135,6 +145,7 @@ def fit_languages(docs: DataFrame, rows: int = TRAINING_ROWS) -> tuple[list[str]
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("chance", "doc_id"))
     ids = likely.withColumn("rank", rank).where(F.col("rank") <= most).select("doc_id", "lang")
     found = usable.select("doc_id", "lang", "text").join(F.broadcast(ids), ["doc_id", "lang"], "left_semi")
+    found = within_bytes(found, max(LONGEST_TEXT, TRAINING_BYTES // max(1, len(sizes))), "lang")
     pairs = [(r.text, r.lang) for r in found.orderBy("doc_id", "text").collect()]
     return train([t for t, _ in pairs], [x for _, x in pairs]) if pairs else ([], np.zeros((PLACES, 0), np.float32))
 

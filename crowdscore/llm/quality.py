@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdscore.llm.learn import held_out
+from crowdscore.llm.learn import held_out, within_bytes
 from crowdscore.llm.tables import sample_rows, table
 from crowdscore.llm.words import text_bytes
 
@@ -166,7 +166,7 @@ def train(data: np.ndarray, at: np.ndarray, good: np.ndarray, passes: int = 24,
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> dict[str, np.ndarray]:
-    """Learn from about `rows` labelled documents that are not held out.
+    """Learn from about `rows` labelled documents that are not held out, of TRAINING_BYTES at most.
 
     Documents labelled both ways count as bad; null labels are ignored.
     """
@@ -176,7 +176,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
         .agg(F.min("quality").alias("good"))
     )
     chosen = sample_rows(usable, rows, "doc_id")
-    found = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").collect()
+    texts = within_bytes(docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id"))
+    found = texts.orderBy("doc_id", "text").collect()
     data, at = text_bytes(pa.array([r.text for r in found], pa.string()))
     return train(data, at, np.array([r.good for r in found], np.float32))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from crowdscore.llm.tables import keep, table
-from crowdscore.session import list_folders, new_work_folder
+from crowdscore.session import list_folders, new_work_folder, path_exists
 
 SLOTS = 4096
 MAP_SCHEMA = "virtual_slot int, shard int"
@@ -61,10 +61,17 @@ def assign_slots(sizes: dict[int, int], shards: int, current: dict[int, int] | N
     return result
 
 
+def newest_version(spark: SparkSession, path: str) -> int:
+    """The number of the newest complete version of the map under path; 0 if there is none."""
+    done = [p for p in list_folders(spark, path) if path_exists(spark, f"{p}/_SUCCESS")]
+    return max((int(p.rpartition("version=")[2]) for p in done), default=0)
+
+
 def save_map(spark: SparkSession, path: str, assigned: dict[int, int]) -> int:
     """Store the map as the next version under path; returns its number."""
-    version = len(list_folders(spark, path)) + 1
-    spark.createDataFrame(sorted(assigned.items()), MAP_SCHEMA).coalesce(1).write.parquet(f"{path}/version={version}")
+    version = newest_version(spark, path) + 1
+    # A version that was never completed is written anew.
+    spark.createDataFrame(sorted(assigned.items()), MAP_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/version={version}")
     return version
 
 
@@ -79,24 +86,37 @@ def _slot_totals(rows: DataFrame, slots: int) -> dict[int, tuple[int, int]]:
     return {s: found.get(s, (0, 0)) for s in range(slots)}
 
 
-def shard_documents(docs: DataFrame, shards: int = 16, slots: int = SLOTS) -> DataFrame:
+def _edited_map(spark: SparkSession, sizes: dict[int, int], shards: int, path: str | None) -> DataFrame:
+    """The map under path edited for the slots' present sizes and stored as its next version."""
+    path = path or new_work_folder(spark, "slot-map")
+    newest = newest_version(spark, path)
+    current = {r.virtual_slot: r.shard for r in load_map(spark, path, newest).collect()} if newest else None
+    if current and current.keys() != sizes.keys():
+        raise ValueError(f"the map under {path} has {len(current)} slots and not {len(sizes)}")
+    return load_map(spark, path, save_map(spark, path, assign_slots(sizes, shards, current)))
+
+
+def shard_documents(docs: DataFrame, shards: int = 16, slots: int = SLOTS, map_path: str | None = None) -> DataFrame:
     """Every row of docs with one more column, `shard`; a column of that name is replaced.
 
+    map_path names the folder of the slot map. If a map is there, its newest version is
+    edited, so that a grown corpus or another number of shards moves few slots; otherwise the
+    first version is made. Without a path, a new map is made for this run.
+
     Shards get near-equal numbers of bytes. Equal rows share a slot, nulls in any column are fine.
     """
     spark = docs.sparkSession
     slot = virtual_slot(F.col("doc_id"), text_crc(F.col("text")), slots)
     totals = _slot_totals(docs.select(slot.alias("virtual_slot"), record_size(F.col("text")).alias("size")), slots)
-    path = new_work_folder(spark, "slot-map")
-    version = save_map(spark, path, assign_slots({s: t[0] for s, t in totals.items()}, shards))
+    placement = _edited_map(spark, {s: t[0] for s, t in totals.items()}, shards, map_path)
     names = [F.col(f"`{c}`") for c in docs.columns if c != "shard"]
     row = F.struct(*names).alias("row")
-    placed = docs.select(row, slot.alias("virtual_slot")).join(F.broadcast(load_map(spark, path, version)), "virtual_slot")
+    placed = docs.select(row, slot.alias("virtual_slot")).join(F.broadcast(placement), "virtual_slot")
     return placed.select("row.*", "shard")
 
 
-def shard_addresses(docs: DataFrame, shards: int = 16, slots: int = SLOTS) -> DataFrame:
-    """Where each record goes: its shard and its place in it.
+def shard_addresses(docs: DataFrame, shards: int = 16, slots: int = SLOTS, map_path: str | None = None) -> DataFrame:
+    """Where each record goes: its shard and its place in it. map_path is that of shard_documents.
 
     One row per input row: doc_id, size, text_crc32, law (`bytes`: shards of near-equal
     size), shard, slot (the record's place in its shard, from 0 without gaps), grown_shard
@@ -114,11 +134,10 @@ def shard_addresses(docs: DataFrame, shards: int = 16, slots: int = SLOTS) -> Da
         "records",
     )
     totals = _slot_totals(rows, slots)
-    path = new_work_folder(spark, "slot-map")
-    version = save_map(spark, path, assign_slots({s: t[0] for s, t in totals.items()}, shards))
+    placement = _edited_map(spark, {s: t[0] for s, t in totals.items()}, shards, map_path)
     counts = spark.createDataFrame([(s, t[1]) for s, t in totals.items()], "virtual_slot int, n long")
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = load_map(spark, path, version).join(F.broadcast(counts), "virtual_slot").select(
+    firsts = placement.join(F.broadcast(counts), "virtual_slot").select(
         "virtual_slot", "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")
     )
     within = Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32", "size")

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import pytest
 
@@ -123,6 +124,37 @@ def test_benchmark_items_are_found_whole_edited_and_short(spark):
     assert sorted(r.doc_id for r in drop_contaminated(frame, items).collect()) == [4, 6, 7, 8]
 
 
+def test_contamination_equals_brute_force(spark):
+    """Thousands of items in one pass; documents hold edited ones, some of them too far from the item."""
+    rng = random.Random(12)
+    items = [(i, made_up(rng, rng.choice([4, 12, 30, 31, 60]))) for i in range(3000)]
+    docs = []
+    for i in range(120):
+        inner = rng.choice(items)[1].split()
+        for _ in range(rng.randint(0, 3)):
+            inner[rng.randrange(len(inner))] = "other"
+        docs.append((i, f"{made_up(rng, rng.randint(0, 20))} {' '.join(inner)} {made_up(rng, rng.randint(0, 20))}", "x"))
+
+    def weights(words):
+        k = min(5, len(words))
+        return Counter(tuple(words[i : i + k]) for i in range(len(words) - k + 1))
+
+    bags = [(i, len(t.split()), weights(t.split())) for i, t in items]
+    want = {}
+    for d, text, _ in docs:
+        words = text.split()
+        windows = {n: [weights(words[s : s + n]) for s in range(max(1, len(words) - n + 1))] for n in {n for _, n, _ in bags}}
+        held = {n: set().union(*w) for n, w in windows.items()}
+        for item, n, bag in bags:
+            if held[n].isdisjoint(bag):
+                continue
+            best = max((bag & w).total() / (bag | w).total() for w in windows[n])
+            if best >= 0.8:
+                want[d, item] = pytest.approx(best)
+    found = contaminated(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): r.similarity for r in found.collect()} == want and len(want) > 20
+
+
 def test_a_document_that_is_an_item_less_a_word_is_found(spark):
     item = made_up(random.Random(3), 40)
     words = item.split()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crowdscore.llm import html_text, private_data, web_archives
 from crowdscore.llm.labelled_pages import labelled_pages
 from crowdscore.llm.language import fit_languages, identify
-from crowdscore.llm.learn import held_out
+from crowdscore.llm.learn import held_out, within_bytes
 from crowdscore.llm.quality import fit_quality, keep_good, score_quality
 
 
@@ -65,6 +65,27 @@ def test_rare_languages_are_learned(spark):
     assert {r.lang_pred for r in identify(docs.where("lang = 'bb'"), model).collect()} == {"bb"}
 
 
+def test_training_texts_stay_within_their_bytes(spark):
+    rows = [(i, "é" * (50 + i), "ab"[i % 2]) for i in range(200)] + [(900, "x" * 5000, "a"), (901, "x" * 4000, "b")]
+    sample = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    size = lambda rows: sum(len(r.text.encode()) for r in rows)
+    got = within_bytes(sample, 9000, longest=3000).collect()
+    assert 8000 < size(got) <= 9000 and not {900, 901} & {r.doc_id for r in got}
+    got = within_bytes(sample, 4000, "lang", longest=3000).collect()
+    assert all(3000 < size([r for r in got if r.lang == x]) <= 4000 for x in "ab")
+    assert within_bytes(sample).count() == len(rows)
+
+
+def test_the_end_of_a_long_text_is_learned_too(spark):
+    """The second language's letters only appear far into its texts."""
+    rng = random.Random(6)
+    start = lambda: words(rng, ["the", "ing", "wh"], 700)
+    rows = [(i, start() if i % 2 else start() + " " + words(rng, ["ung", "sch", "ö"], 2000), "ab"[1 - i % 2]) for i in range(40)]
+    rows += [(100 + i, words(rng, ["ung", "sch", "ö"], 40), None) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.lang_pred for r in identify(docs.where("doc_id >= 100"), fit_languages(docs)).collect()} == {"b"}
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     none = spark.createDataFrame([], "doc_id long, quality int")

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from crowdscore.llm.mixing import apportion, mix, mix_documents, source_targets
-from crowdscore.llm.sharding import assign_slots, load_map, save_map, shard_addresses, shard_documents
+from crowdscore.llm.sharding import assign_slots, load_map, newest_version, save_map, shard_addresses, shard_documents
 
 DOCS = "doc_id long, text string, source string, shard string"
 
@@ -93,6 +93,24 @@ def test_mixed_documents_stay_whole(docs):
     assert all(n <= 3 * known[row] for row, n in Counter(tuple(r) for r in got.collect()).items())
 
 
+def test_a_grown_corpus_edits_the_stored_map(spark, docs, tmp_path):
+    path = str(tmp_path / "map")
+    size = lambda rows: Counter({s: sum(len((r.text or "").encode()) + 1 for r in rows if r.shard == s) for s in range(5)})
+    before = {r.doc_id: r.shard for r in shard_documents(docs, 4, 256, path).collect()}
+    more = spark.createDataFrame([(20_000 + i, "more " * (i % 40), "a", "x") for i in range(60)], DOCS)
+    after = shard_documents(docs.union(more), 4, 256, path).collect()
+    assert newest_version(spark, path) == 2
+    assert sum(before.get(r.doc_id, r.shard) != r.shard for r in after) < 0.1 * len(after)
+    sizes = size(after)
+    assert max(sizes.values()) < 1.1 * min(sizes[s] for s in range(4))
+    # One more shard takes about a fifth of the rows, and rows move nowhere else.
+    grown = {r.doc_id: r.shard for r in shard_addresses(docs.union(more), 5, 256, path).collect()}
+    moved = {r.doc_id for r in after if grown[r.doc_id] != r.shard}
+    assert {grown[d] for d in moved} == {4} and 0.1 * len(after) < len(moved) < 0.3 * len(after)
+    with pytest.raises(ValueError, match="256 slots"):
+        shard_documents(docs, 4, 128, path)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert shard_addresses(docs).count() == shard_documents(docs).count() == mix_documents(docs).count() == 0
