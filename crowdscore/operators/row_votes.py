@@ -31,21 +31,30 @@ class RowVotes:
         self.words = {r.alias: r.priority for r in rows if r.single_token}
         self.phrases = {r.alias: r.priority for r in rows if not r.single_token}
 
-    def priority(self, searched: Column) -> Column:
-        """The priority of the alias that wins the tweet's vote; null if no alias occurs."""
-        found = [F.when(searched.rlike(whole_word_pattern([alias])), F.lit(p).cast("long")) for alias, p in self.phrases.items()]
+        # Literals are made once, as a roster has thousands of them.
+        self._words = [F.lit(w) for w in self.words]
+        self._owner = F.map_from_arrays(F.array(*self._words), F.lit(list(self.words.values())).cast("array<long>"))
+        self._names = F.map_from_arrays(F.lit(list(self.players)).cast("array<long>"), F.lit(list(self.players.values())))
+
+    def _priority(self, searched: Column) -> Column:
+        # The plain search rules most texts out at a fraction of the pattern's cost.
+        occurs = lambda alias: searched.contains(alias) & searched.rlike(whole_word_pattern([alias]))
+        found = [F.when(occurs(alias), F.lit(p).cast("long")) for alias, p in self.phrases.items()]
         if self.words:
-            owner = F.map_from_arrays(F.lit(list(self.words)), F.lit(list(self.words.values())).cast("array<long>"))
-            named = F.filter(tokens(searched), lambda t: t.isin(*self.words))
-            found.append(F.array_min(F.transform(named, lambda t: F.element_at(owner, t))))
+            named = F.filter(tokens(searched), lambda t: t.isin(self._words))
+            found.append(F.array_min(F.transform(named, lambda t: F.element_at(self._owner, t))))
         return F.array_min(F.array(*found)) if found else F.lit(None).cast("long")
 
+    def priority(self, searched: Column) -> Column:
+        """The priority of the alias that wins the tweet's vote; null if no alias occurs."""
+        # As the element of an array, the searched text is made once for all tests of it.
+        return F.transform(F.array(searched), self._priority)[0]
+
     def player(self, priority: Column) -> Column:
         """The display name that belongs to a priority."""
         if not self.players:
             return F.lit(None).cast("string")
-        names = F.map_from_arrays(F.lit(list(self.players)).cast("array<long>"), F.lit(list(self.players.values())))
-        return F.when(priority.isNotNull(), F.element_at(names, priority))
+        return F.when(priority.isNotNull(), F.element_at(self._names, priority))
 
 
 def is_surname(priority: Column) -> Column:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -36,14 +36,13 @@ from crowdscore.session import list_folders, path_exists
 LINE_SCHEMA = "line_id bigint, source_file string, received_at timestamp, value string"
 
 
-def read_line_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Collected-line Parquet files of a folder as a stream, oldest files first."""
-    return (
-        spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(path)
-    )
+def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Collected-line Parquet files of a folder as a stream, oldest files first.
+
+    With files_per_batch None, a batch takes all files that have arrived.
+    """
+    stream = spark.readStream.schema(LINE_SCHEMA).option("latestFirst", "false")
+    return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(path)
 
 
 def _writer(df: DataFrame, checkpoint: str, available_now: bool, mode: str = "append"):
@@ -92,20 +91,27 @@ def start_reject_counts(lines: DataFrame, output: str, checkpoint: str, availabl
 
 
 def vote_stream(
-    lines: DataFrame, roster: DataFrame, event_time: str, delay: str, minutes: int = BUCKET_MINUTES, keep: tuple[str, ...] = ()
+    lines: DataFrame, roster: DataFrame | RowVotes, event_time: str, delay: str, minutes: int = BUCKET_MINUTES, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """One row per voting tweet: bucket_key, bucket_start, player and the kept columns, without any state.
 
     The watermark on event_time follows every dated tweet, not only goal tweets, so it
-    advances with the whole stream.
+    advances with the whole stream. A query that is restarted often can pass the RowVotes of
+    its roster, so that the roster is read once.
     """
     tweets = classify_lines(lines, *keep).where(F.col("reason") == "ok")
-    dated = with_bucket(tweets.withColumn("text", flatten_newlines(F.col("text"))), minutes).withWatermark(event_time, delay)
-    rules = RowVotes(roster)
-    # Behind the generator, the test for a vote cannot be pushed below the watermark.
-    vote = F.struct(F.when(is_goal_tweet(F.col("text")), rules.priority(name_search_text(F.col("text")))).alias("priority"))
+    dated = with_bucket(tweets, minutes).withWatermark(event_time, delay)
+    rules = roster if isinstance(roster, RowVotes) else RowVotes(roster)
     columns = dict.fromkeys(("bucket_key", "bucket_start", event_time, *keep))
-    found = dated.select(*columns, F.inline(F.array(vote))).where("priority is not null")
+
+    def step(rows: DataFrame, name: str, value: Column) -> DataFrame:
+        # Behind a generator, each value is made once and no test of it can be pushed below the watermark.
+        return rows.select(*columns, F.inline(F.array(F.struct(value.alias(name)))))
+
+    text = F.col("text")
+    flat = step(dated, "text", flatten_newlines(text))
+    searched = step(flat, "searched", F.when(is_goal_tweet(text), name_search_text(text))).where("searched is not null")
+    found = step(searched, "priority", rules.priority(F.col("searched"))).where("priority is not null")
     return found.select(*columns, rules.player(F.col("priority")).alias("player"))
 
 
@@ -135,7 +141,7 @@ def _alert_rule(min_votes: int, width_ms: int):
 
 
 def goal_alert_stream(
-    lines: DataFrame, roster: DataFrame, lateness: str = "7 days", minutes: int = BUCKET_MINUTES, min_votes: int = MIN_VOTES
+    lines: DataFrame, roster: DataFrame | RowVotes, lateness: str = "7 days", minutes: int = BUCKET_MINUTES, min_votes: int = MIN_VOTES
 ) -> DataFrame:
     """An alert per bucket and player as soon as min_votes votes have arrived: bucket_key, player, bucket_start, alert_at.
 
@@ -154,7 +160,7 @@ def goal_alert_stream(
 
 
 def start_goal_alerts(
-    lines: DataFrame, roster: DataFrame, output: str, checkpoint: str, lateness: str = "7 days", available_now: bool = True
+    lines: DataFrame, roster: DataFrame | RowVotes, output: str, checkpoint: str, lateness: str = "7 days", available_now: bool = True
 ) -> StreamingQuery:
     """Append goal alerts to a Parquet table in the batch that decides them."""
     return _writer(goal_alert_stream(lines, roster, lateness), checkpoint, available_now).format("parquet").start(output)
@@ -162,7 +168,7 @@ def start_goal_alerts(
 
 def bucket_scorer_stream(
     lines: DataFrame,
-    roster: DataFrame,
+    roster: DataFrame | RowVotes,
     lateness: str = "7 days",
     minutes: int = BUCKET_MINUTES,
     min_votes: int = MIN_VOTES,
@@ -183,7 +189,7 @@ def bucket_scorer_stream(
 
 
 def start_bucket_scorers(
-    lines: DataFrame, roster: DataFrame, output: str, checkpoint: str, lateness: str = "7 days", available_now: bool = True
+    lines: DataFrame, roster: DataFrame | RowVotes, output: str, checkpoint: str, lateness: str = "7 days", available_now: bool = True
 ) -> StreamingQuery:
     """Append final bucket scorers to a Parquet table."""
     return _writer(bucket_scorer_stream(lines, roster, lateness), checkpoint, available_now).format("parquet").start(output)
