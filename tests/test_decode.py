@@ -96,3 +96,11 @@ def test_json_export_round_trip(spark):
     folder = local_path(path)
     text = "".join(open(os.path.join(folder, f)).read() for f in os.listdir(folder) if f.endswith(".json"))
     assert '"retweet_of":null' in text
+
+
+def test_reject_counts_do_not_copy_objects_out_of_the_parse(spark):
+    """The copy costs as much as the parse, and only readers of `doc` need it."""
+    classified = decode.classify_lines(lines_df(spark, ['{"text":"a"}']))
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert "$[0], VariantType" not in plan(classified.groupBy("reason").count())
+    assert "$[0], VariantType" in plan(classified.select("doc"))
