@@ -100,3 +100,8 @@ def test_whole_text_search_without_compat(spark):
     df = lines_df(spark, [tweet_line(t) for t in texts])
     kept = {r.line_id for r in detect_goal_tweets(df, compat=False).collect()}
     assert kept == {1, 2, 3, 4}
+
+
+def test_detection_flattens_each_text_once(spark):
+    plan = detect_goal_tweets(lines_df(spark, [tweet_line("goal")]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("replace(text") == 1 and "translate(" not in plan
