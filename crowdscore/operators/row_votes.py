@@ -1,6 +1,6 @@
 """A tweet's vote picked inside its own row, for streams and for jobs that keep other columns.
 
-The roster becomes two constant maps of the plan. A tweet needs no join and no grouping to
+The roster becomes constant maps of the plan. A tweet needs no join and no grouping to
 find its player, so a stream keeps no state per tweet.
 """
 
@@ -33,7 +33,12 @@ class RowVotes:
 
         # Literals are made once, as a roster has thousands of them.
         self._words = [F.lit(w) for w in self.words]
-        self._owner = F.map_from_arrays(F.array(*self._words), F.lit(list(self.words.values())).cast("array<long>"))
+        # A map is searched from its start, so there is a short one for each length of word.
+        by_length: dict[int, dict[str, int]] = {}
+        for word, priority in self.words.items():
+            by_length.setdefault(len(word), {})[word] = priority
+        owners = [(F.lit(n), F.map_from_arrays(F.lit(list(m)), F.lit(list(m.values())).cast("array<long>"))) for n, m in by_length.items()]
+        self._owners = F.create_map(*(c for pair in owners for c in pair))
         self._names = F.map_from_arrays(F.lit(list(self.players)).cast("array<long>"), F.lit(list(self.players.values())))
 
     def _priority(self, searched: Column) -> Column:
@@ -42,7 +47,7 @@ class RowVotes:
         found = [F.when(occurs(alias), F.lit(p).cast("long")) for alias, p in self.phrases.items()]
         if self.words:
             named = F.filter(tokens(searched), lambda t: t.isin(self._words))
-            found.append(F.array_min(F.transform(named, lambda t: F.element_at(self._owner, t))))
+            found.append(F.array_min(F.transform(named, lambda t: F.element_at(F.element_at(self._owners, F.length(t)), t))))
         return F.array_min(F.array(*found)) if found else F.lit(None).cast("long")
 
     def priority(self, searched: Column) -> Column:

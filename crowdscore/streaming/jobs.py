@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from crowdscore.functions.dates import bucket_key, bucket_start
 from crowdscore.functions.patterns import BUCKET_MINUTES, MIN_VOTES, SENTINEL
 from crowdscore.operators.decode import classify_lines
 from crowdscore.functions.text import flatten_newlines, name_search_text
-from crowdscore.operators.detect import detect_from_tweets, is_goal_tweet, with_bucket
+from crowdscore.operators.detect import detect_from_tweets, is_goal_tweet
 from crowdscore.operators.records import late_tweets
 from crowdscore.operators.row_votes import RowVotes
 from crowdscore.operators.tally import leaderboard_sort
@@ -100,9 +101,9 @@ def vote_stream(
     its roster, so that the roster is read once.
     """
     tweets = classify_lines(lines, *keep).where(F.col("reason") == "ok")
-    dated = with_bucket(tweets, minutes).withWatermark(event_time, delay)
+    dated = tweets.withColumn("bucket_start", bucket_start(F.col("created"), minutes)).withWatermark(event_time, delay)
     rules = roster if isinstance(roster, RowVotes) else RowVotes(roster)
-    columns = dict.fromkeys(("bucket_key", "bucket_start", event_time, *keep))
+    columns = dict.fromkeys(("bucket_start", event_time, *keep))
 
     def step(rows: DataFrame, name: str, value: Column) -> DataFrame:
         # Behind a generator, each value is made once and no test of it can be pushed below the watermark.
@@ -112,7 +113,9 @@ def vote_stream(
     flat = step(dated, "text", flatten_newlines(text))
     searched = step(flat, "searched", F.when(is_goal_tweet(text), name_search_text(text))).where("searched is not null")
     found = step(searched, "priority", rules.priority(F.col("searched"))).where("priority is not null")
-    return found.select(*columns, rules.player(F.col("priority")).alias("player"))
+    # Few tweets vote, so only theirs get the text form of the bucket.
+    key = bucket_key(F.col("bucket_start"), minutes).alias("bucket_key")
+    return found.select(key, *columns, rules.player(F.col("priority")).alias("player"))
 
 
 def _alert_rule(min_votes: int, width_ms: int):
