@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crowdscore.functions.dates import bucket_key, bucket_start
@@ -32,7 +32,7 @@ from crowdscore.operators.detect import detect_from_tweets, is_goal_tweet
 from crowdscore.operators.records import late_tweets
 from crowdscore.operators.row_votes import RowVotes
 from crowdscore.operators.tally import leaderboard_sort
-from crowdscore.session import list_folders, path_exists
+from crowdscore.session import at_most_shuffle_partitions, list_folders, path_exists
 
 LINE_SCHEMA = "line_id bigint, source_file string, received_at timestamp, value string"
 
@@ -46,16 +46,26 @@ def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None
     return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(path)
 
 
-def _writer(df: DataFrame, checkpoint: str, available_now: bool, mode: str = "append"):
+def _writer(df: DataFrame, checkpoint: str, available_now: bool, mode: str = "append") -> DataStreamWriter:
     w = df.writeStream.option("checkpointLocation", checkpoint).outputMode(mode)
     return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter, output: str | None = None) -> StreamingQuery:
+    """Start a query that keeps its state in at most one partition per core.
+
+    State holds counts per bucket and player or less, however many tweets arrive, while every
+    partition of it writes files in every batch. A query keeps the number it first started with.
+    """
+    with at_most_shuffle_partitions(spark, spark.sparkContext.defaultParallelism):
+        return writer.start(output)
+
+
 def start_goal_detection(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append goal tweets (line_id, bucket_key, bucket_start, text) to a Parquet table."""
     tweets = classify_lines(lines, "received_at").where(F.col("reason") == "ok")
     goal = detect_from_tweets(tweets).select("line_id", "bucket_key", "bucket_start", "text")
-    return _writer(goal, checkpoint, available_now).format("parquet").start(output)
+    return _start(lines.sparkSession, _writer(goal, checkpoint, available_now).format("parquet"), output)
 
 
 def start_late_tweets(
@@ -63,7 +73,7 @@ def start_late_tweets(
 ) -> StreamingQuery:
     """Append tweets that arrived more than delay_seconds after they were written to a side table."""
     tweets = classify_lines(lines, "received_at").where(F.col("reason") == "ok")
-    return _writer(late_tweets(tweets, delay_seconds), checkpoint, available_now).format("parquet").start(output)
+    return _start(lines.sparkSession, _writer(late_tweets(tweets, delay_seconds), checkpoint, available_now).format("parquet"), output)
 
 
 def publish_epochs(output: str):
@@ -88,7 +98,7 @@ def latest_epoch(spark: SparkSession, output: str) -> DataFrame | None:
 def start_reject_counts(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Running line counts per rejection reason, the complete table published after every batch."""
     counts = classify_lines(lines).groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
-    return _writer(counts, checkpoint, available_now, "complete").foreachBatch(publish_epochs(output)).start()
+    return _start(lines.sparkSession, _writer(counts, checkpoint, available_now, "complete").foreachBatch(publish_epochs(output)))
 
 
 def vote_stream(
@@ -166,7 +176,7 @@ def start_goal_alerts(
     lines: DataFrame, roster: DataFrame | RowVotes, output: str, checkpoint: str, lateness: str = "7 days", available_now: bool = True
 ) -> StreamingQuery:
     """Append goal alerts to a Parquet table in the batch that decides them."""
-    return _writer(goal_alert_stream(lines, roster, lateness), checkpoint, available_now).format("parquet").start(output)
+    return _start(lines.sparkSession, _writer(goal_alert_stream(lines, roster, lateness), checkpoint, available_now).format("parquet"), output)
 
 
 def bucket_scorer_stream(
@@ -195,7 +205,7 @@ def start_bucket_scorers(
     lines: DataFrame, roster: DataFrame | RowVotes, output: str, checkpoint: str, lateness: str = "7 days", available_now: bool = True
 ) -> StreamingQuery:
     """Append final bucket scorers to a Parquet table."""
-    return _writer(bucket_scorer_stream(lines, roster, lateness), checkpoint, available_now).format("parquet").start(output)
+    return _start(lines.sparkSession, _writer(bucket_scorer_stream(lines, roster, lateness), checkpoint, available_now).format("parquet"), output)
 
 
 def read_scorer_stream(spark: SparkSession, path: str) -> DataFrame:
@@ -211,4 +221,4 @@ def start_leaderboard(scorers: DataFrame, output: str, checkpoint: str, availabl
     def publish(df: DataFrame, batch_id: int) -> None:
         publish_epochs(output)(leaderboard_sort(df), batch_id)
 
-    return _writer(goals, checkpoint, available_now, "complete").foreachBatch(publish).start()
+    return _start(scorers.sparkSession, _writer(goals, checkpoint, available_now, "complete").foreachBatch(publish))
