@@ -3,7 +3,8 @@
 The folder holds `tweets` (every tweet id once, with its text and vote if it is a goal tweet)
 and `notices` (deleted ids), both by batch, and `scorers`, the winner of every bucket. A
 notice erases its tweet from whichever batch stored it and bars it from later ones. Only
-the batches that lose a tweet are rewritten.
+the batches that lose a goal tweet are rewritten, and of those only the goal tweets: of other
+tweets nothing is stored but the id, which a notice has to keep anyway.
 
 A batch counts as merged once its mark under `merged` is written. One that was interrupted
 is merged again from the start, which gives the same tables.
@@ -22,7 +23,7 @@ from crowdscore.operators.records import dedupe_tweets_by_id, deleted_id
 from crowdscore.operators.row_votes import tweet_votes
 from crowdscore.session import path_exists
 
-_TWEETS = "id_str string, line_id bigint, bucket_key string, bucket_start timestamp, text string, player string"
+_TWEETS = "id_str string, line_id bigint, bucket_key string, bucket_start timestamp, text string, player string, goal boolean"
 
 
 def decode_batch(lines: DataFrame, roster: DataFrame, *keep: str) -> DataFrame:
@@ -50,9 +51,16 @@ class PurgedVotes:
             return self.spark.createDataFrame([], f"{schema}, batch string")
         return self.spark.read.schema(f"{schema}, batch string").parquet(path)
 
+    def _stored(self) -> DataFrame:
+        return self._read("tweets", _TWEETS).where("id_str is not null")
+
+    def _goal_tweets(self) -> DataFrame:
+        return self._stored().where("goal")
+
     def tweets(self) -> DataFrame:
         """Every stored tweet id once; text, bucket and player of goal tweets."""
-        return self._read("tweets", _TWEETS).where("id_str is not null")
+        others = self._stored().where("not goal").join(self.notices().select("id_str"), "id_str", "left_anti")
+        return self._goal_tweets().unionByName(others).drop("goal")
 
     def notices(self) -> DataFrame:
         """The ids of deleted tweets."""
@@ -75,32 +83,37 @@ class PurgedVotes:
         deleted = rows.where("deleted is not null").select(F.col("deleted").alias("id_str")).distinct()
         deleted.write.mode("overwrite").parquet(f"{self.folder}/notices/batch={batch}")
 
-        others = self.tweets().where(F.col("batch") != batch)
-        known = others.select("id_str").union(self.notices().select("id_str"))
-        first = dedupe_tweets_by_id(rows, "bucket_key", "bucket_start", "text", "player")
-        new = first.join(known, "id_str", "left_anti").select("id_str", "line_id", "bucket_key", "bucket_start", "text", "player")
-        new.write.mode("overwrite").parquet(f"{self.folder}/tweets/batch={batch}")
+        known = self._stored().where(F.col("batch") != batch).select("id_str").union(self.notices().select("id_str"))
+        new = dedupe_tweets_by_id(rows, "bucket_key", "bucket_start", "text", "player").join(known, "id_str", "left_anti")
+        goal = F.col("text").isNotNull()
+        only_goals = [F.when(goal, F.col(c)).alias(c) for c in ("line_id", "bucket_key", "bucket_start", "text", "player")]
+        self._write_parts(new.select("id_str", *only_goals, goal.alias("goal"), F.lit(batch).alias("batch")))
 
         self._erase(self.notices().where(F.col("batch") == batch).select("id_str"))
-        votes = self.tweets().where("player is not null")
+        votes = self._goal_tweets().where("player is not null")
         elect(votes, self.min_votes, self.sentinel, BUCKET).write.mode("overwrite").parquet(f"{self.folder}/scorers")
         mark = self.spark.createDataFrame([(batch,)], "name string")
         mark.coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/merged/batch={batch}")
         return True
 
     def _erase(self, deleted: DataFrame) -> None:
-        """Rewrite the batches that hold a deleted tweet, without it."""
+        """Rewrite the goal tweets of the batches that hold a deleted one, without it."""
         # One row per batch reaches the driver, which lets the scan skip all others.
-        parts = [r.batch for r in self.tweets().join(deleted, "id_str", "left_semi").select("batch").distinct().collect()]
+        parts = [r.batch for r in self._goal_tweets().join(deleted, "id_str", "left_semi").select("batch").distinct().collect()]
         if not parts:
             return
-        left = self.tweets().where(F.col("batch").isin(parts)).join(deleted, "id_str", "left_anti")
+        left = self._goal_tweets().where(F.col("batch").isin(parts)).join(deleted, "id_str", "left_anti")
         # A blank row in each, so that a batch that loses its last tweet is replaced as well.
-        blank = self.spark.createDataFrame([(p,) for p in parts], "batch string")
+        blank = self.spark.createDataFrame([(True, p) for p in parts], "goal boolean, batch string")
         left.unionByName(blank, allowMissingColumns=True).write.mode("overwrite").parquet(f"{self.folder}/rewrite")
         self._replace_parts()
 
     def _replace_parts(self) -> None:
         """Put the rewritten batches in the place of the stored ones."""
         rows = self.spark.read.schema(f"{_TWEETS}, batch string").parquet(f"{self.folder}/rewrite")
-        rows.hint("rebalance", "batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{self.folder}/tweets")
+        self._write_parts(rows.hint("rebalance", "batch"))
+
+    def _write_parts(self, rows: DataFrame) -> None:
+        """Write stored tweets, replacing those of the same batches and kind."""
+        parts = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("goal", "batch")
+        parts.parquet(f"{self.folder}/tweets")

@@ -133,3 +133,22 @@ def test_deleted_tweets_leave_every_stored_table(spark, tmp_path):
     # Stopped while merging: without its mark, the batch is merged again to the same tables.
     (tmp_path / "votes/merged/batch=day-3/_SUCCESS").unlink()
     assert store.merge("day-3", batch) and state() == seen[2]
+
+
+def test_deleting_a_tweet_without_a_goal_rewrites_nothing(spark, tmp_path):
+    """Made-up tweets. Only the id of such a tweet is stored, so its notice hides it and bars copies."""
+    from crowdscore.sources.roster import load_roster
+
+    roster = load_roster(roster_df(spark, INVENTED_ROSTER), 1)
+    store = PurgedVotes(spark, str(tmp_path / "votes"), min_votes=1)
+    days = {
+        "day-1": [tweet_line("goal Rivera", id_str="1"), tweet_line("lunch", id_str="2"), tweet_line("dinner", id_str="3")],
+        "day-2": ['{"delete":{"status":{"id_str":"2"}}}', tweet_line("lunch", id_str="2"), tweet_line("goal Kowal", id_str="3")],
+    }
+    files = []
+    for n, (day, values) in enumerate(days.items()):
+        lines = [(n * 10 + i, datetime(2031, 7, 3 + n, 6), v) for i, v in enumerate(values)]
+        store.merge(day, decode_batch(spark.createDataFrame(lines, "line_id long, received_at timestamp, value string"), roster))
+        files.append({str(f) for f in (tmp_path / "votes/tweets").rglob("*.parquet") if "batch=day-1" in str(f)})
+    assert files[0] == files[1] != set()
+    assert sorted(map(tuple, store.tweets().select("id_str", "text").collect())) == [("1", "goal Rivera"), ("3", None)]
