@@ -26,7 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crowdscore.functions.dates import bucket_key, bucket_start
 from crowdscore.functions.patterns import BUCKET_MINUTES, MIN_VOTES, SENTINEL
-from crowdscore.operators.decode import classify_lines
+from crowdscore.operators.decode import classify_lines, dated_tweets
 from crowdscore.functions.text import flatten_newlines, name_search_text
 from crowdscore.operators.detect import detect_from_tweets, is_goal_tweet
 from crowdscore.operators.records import late_tweets
@@ -63,8 +63,7 @@ def _start(spark: SparkSession, writer: DataStreamWriter, output: str | None = N
 
 def start_goal_detection(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append goal tweets (line_id, bucket_key, bucket_start, text) to a Parquet table."""
-    tweets = classify_lines(lines, "received_at").where(F.col("reason") == "ok")
-    goal = detect_from_tweets(tweets).select("line_id", "bucket_key", "bucket_start", "text")
+    goal = detect_from_tweets(dated_tweets(lines)).select("line_id", "bucket_key", "bucket_start", "text")
     return _start(lines.sparkSession, _writer(goal, checkpoint, available_now).format("parquet"), output)
 
 
@@ -72,7 +71,7 @@ def start_late_tweets(
     lines: DataFrame, output: str, checkpoint: str, delay_seconds: int = 600, available_now: bool = True
 ) -> StreamingQuery:
     """Append tweets that arrived more than delay_seconds after they were written to a side table."""
-    tweets = classify_lines(lines, "received_at").where(F.col("reason") == "ok")
+    tweets = dated_tweets(lines, "received_at")
     return _start(lines.sparkSession, _writer(late_tweets(tweets, delay_seconds), checkpoint, available_now).format("parquet"), output)
 
 

@@ -3,7 +3,7 @@
 import json
 import os
 
-from tests.helpers import lines_df, local_path
+from tests.helpers import DATE, lines_df, local_path, tweet_line
 
 from crowdscore.operators import decode
 from crowdscore.session import new_work_folder
@@ -104,3 +104,26 @@ def test_reject_counts_do_not_copy_objects_out_of_the_parse(spark):
     plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
     assert "$[0], VariantType" not in plan(classified.groupBy("reason").count())
     assert "$[0], VariantType" in plan(classified.select("doc"))
+
+
+def test_dated_tweets_are_the_lines_classified_as_ok(spark):
+    """The lines are made up or damaged on purpose; each reader must take exactly the same ones."""
+    good = tweet_line("goal é 😀 \"x\" \\ \n", extra={"a": [1, {"text": 2}]})
+    body = good[1:-1]
+    sentinel = '{"text":"\\u0000"}'
+    values = [
+        good, f"  {good}\t\n", f"{good} x", f"{good},1", f"{good}{good}", f"{good},{good}", f"{good}]", f"{good},{sentinel}", f"[{good}]",
+        good[:-1], "", " ", "null", "5", '"text"', "[]", "{}", None, sentinel, "{" + body + ",}", "{" + body + ',"n":NaN}', "{" + body + ",'n':1}",
+        "{" + body + ',"n":01}', "{" + body + ',"n":+1}', "{" + body + ',"n":Infinity}', "{" + body + ',"n":"a\tb"}', "{" + body + ",n:1}",
+        "{" + body + ',"n":1e999}', "{" + body + f',"n":{"7" * 900}}}', "{" + body + f',"n":{"7" * 1100}}}', "{" + body + f',"n":0.{"7" * 1100}}}',
+        "{" + body + ',"n":' + "[" * 990 + "]" * 990 + "}", "{" + body + ',"n":' + "[" * 1010 + "]" * 1010 + "}",
+        "{" + body + ',"text":"last"}', "{" + body + ',"text":5}', "{" + body + ',"text":null}', '{"text":null,' + body + "}", '{"text":{"a":1,"a":2},' + body + "}",
+        "{" + body + ',"created_at":7}', "{" + body + ',"o":{"a":1,"a":2}}', "{" + body + ',"n":"\\ud800"}', "{" + body + ',"n":"\\x"}', "{" + body + ',"n":1} // note',
+        '{"TEXT":"a","created_at":"' + DATE + '"}', '{"\\u0074ext":"escaped name","created_at":"' + DATE + '"}', tweet_line(""), tweet_line("\x00"), tweet_line("t", "soon"),
+        tweet_line("t", ""), tweet_line("t", "Thu Feb 30 05:17:20 +0000 2031"), tweet_line(["t"]), tweet_line({"t": 1}), tweet_line(True), "\ufeff" + good,
+    ]
+    lines = lines_df(spark, values)
+    want = decode.classify_lines(lines).where("reason = 'ok'").select("line_id", "text", "created")
+    got = decode.dated_tweets(lines)
+    assert got.columns == want.columns
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) and want.count() > 3
