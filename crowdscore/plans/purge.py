purge_deleted_tweets: search stored ids once and rewrite tweets once

Symptom: Each batch read the stored tweets twice to find known and deleted ids, and wrote the goal tweets left after a deletion twice, first to a copy and then back.
Evidence: Over 900,000 lines, 37 merges read 61.0 million rows and wrote 18.0 million; comparing ids took 83 CPU seconds, looking for deleted tweets 10 and rewriting 123.
Fix: One join, which no longer sorts the stored ids, finds all that a batch touches. Remaining goal tweets are written once beside the old ones, which are then cleared; an interrupted merge can still be finished. Stored folders gain a partition level, so those written before must be built anew.
Effect: at 1 GB of input CPU 2383 -> 2099 s, shuffle 7.87 -> 8.09 GB, spill 0.00 -> 0.00 GB, read 9.61 -> 6.35 GB, longest task 51 -> 60 s, peak JVM execution memory of a task 440 -> 168 MB; at 6 GB of input CPU 9781 -> 6923 s, shuffle 45.94 -> 46.87 GB, spill 0.00 -> 0.00 GB, read 56.04 -> 37.05 GB, longest task 73 -> 71 s, peak JVM execution memory of a task 487 -> 336 MB; with hot keys, at 1 GB of input CPU 2571 -> 1998 s, shuffle 7.87 -> 8.09 GB, spill 0.00 -> 0.00 GB, read 9.61 -> 6.35 GB, longest task 61 -> 58 s, peak JVM execution memory of a task 440 -> 168 MB.

@@ -6,8 +6,10 @@ notice erases its tweet from whichever batch stored it and bars it from later on
 the batches that lose a goal tweet are rewritten, and of those only the goal tweets: of other
 tweets nothing is stored but the id, which a notice has to keep anyway.
 
-A batch counts as merged once its mark under `merged` is written. One that was interrupted
-is merged again from the start, which gives the same tables.
+A batch's goal tweets are rewritten beside the old ones, as its other copy, and the old copy is
+cleared once all are written. `touched` keeps what a batch found stored of the ids it names, so
+a merge that was interrupted is finished by merging the same batch again, with the same tables.
+A batch counts as merged once its mark under `merged` is written.
 """
 
 from __future__ import annotations
@@ -21,9 +23,9 @@ from crowdscore.operators.attribute import BUCKET, elect
 from crowdscore.operators.decode import classify_lines
 from crowdscore.operators.records import dedupe_tweets_by_id, deleted_id
 from crowdscore.operators.row_votes import tweet_votes
-from crowdscore.session import path_exists
+from crowdscore.session import create_file, path_exists
 
-_TWEETS = "id_str string, line_id bigint, bucket_key string, bucket_start timestamp, text string, player string, goal boolean"
+_TWEETS = "id_str string, line_id bigint, bucket_key string, bucket_start timestamp, text string, player string, goal boolean, copy int"
 
 
 def decode_batch(lines: DataFrame, roster: DataFrame, *keep: str) -> DataFrame:
@@ -60,7 +62,7 @@ class PurgedVotes:
     def tweets(self) -> DataFrame:
         """Every stored tweet id once; text, bucket and player of goal tweets."""
         others = self._stored().where("not goal").join(self.notices().select("id_str"), "id_str", "left_anti")
-        return self._goal_tweets().unionByName(others).drop("goal")
+        return self._goal_tweets().unionByName(others).drop("goal", "copy")
 
     def notices(self) -> DataFrame:
         """The ids of deleted tweets."""
@@ -75,45 +77,62 @@ class PurgedVotes:
 
         Batches come in the order in which their lines were received. batch names a folder.
         """
-        if path_exists(self.spark, f"{self.folder}/merged/batch={batch}/_SUCCESS"):
+        if self._marked("merged", batch):
             return False
-        if path_exists(self.spark, f"{self.folder}/notices/batch={batch}") and path_exists(self.spark, f"{self.folder}/rewrite/_SUCCESS"):
-            # Stopped before: the last rewrite may have been cut off halfway, and its copy is complete.
-            self._replace_parts()
         deleted = rows.where("deleted is not null").select(F.col("deleted").alias("id_str")).distinct()
         deleted.write.mode("overwrite").parquet(f"{self.folder}/notices/batch={batch}")
 
-        known = self._stored().where(F.col("batch") != batch).select("id_str").union(self.notices().select("id_str"))
+        touched = self._touched(batch, rows)
+        known = touched.select("id_str").union(self.notices().select("id_str"))
         new = dedupe_tweets_by_id(rows, "bucket_key", "bucket_start", "text", "player").join(known, "id_str", "left_anti")
         goal = F.col("text").isNotNull()
         only_goals = [F.when(goal, F.col(c)).alias(c) for c in ("line_id", "bucket_key", "bucket_start", "text", "player")]
-        self._write_parts(new.select("id_str", *only_goals, goal.alias("goal"), F.lit(batch).alias("batch")))
+        self._write_parts(new.select("id_str", *only_goals, goal.alias("goal"), F.lit(batch).alias("batch"), F.lit(0).alias("copy")))
 
-        self._erase(self.notices().where(F.col("batch") == batch).select("id_str"))
+        self._erase(batch, touched)
         votes = self._goal_tweets().where("player is not null")
         elect(votes, self.min_votes, self.sentinel, BUCKET).write.mode("overwrite").parquet(f"{self.folder}/scorers")
-        mark = self.spark.createDataFrame([(batch,)], "name string")
-        mark.coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/merged/batch={batch}")
+        self._mark("merged", batch)
         return True
 
-    def _erase(self, deleted: DataFrame) -> None:
-        """Rewrite the goal tweets of the batches that hold a deleted one, without it."""
+    def _marked(self, step: str, batch: str) -> bool:
+        return path_exists(self.spark, f"{self.folder}/{step}/batch={batch}/_SUCCESS")
+
+    def _mark(self, step: str, batch: str) -> None:
+        create_file(self.spark, f"{self.folder}/{step}/batch={batch}/_SUCCESS")
+
+    def _touched(self, batch: str, rows: DataFrame) -> DataFrame:
+        """The tweets stored by earlier batches that a batch names, from one pass over all stored ids.
+
+        id_str, whether the batch deletes it (is_notice 1), and the batch and copy that hold it.
+        """
+        path = f"{self.folder}/touched/batch={batch}"
+        if not self._marked("touched", batch):
+            named = rows.select(F.posexplode(F.array("id_str", "deleted")).alias("is_notice", "id_str")).where("id_str is not null")
+            stored = self._stored().where(F.col("batch") != batch).select("id_str", "goal", F.col("batch").alias("held_in"), "copy")
+            # A batch names few ids next to all that are stored, so its side is hashed and the other not sorted.
+            ids = named.groupBy("id_str").agg(F.max("is_notice").alias("is_notice"))
+            found = stored.join(ids.hint("shuffle_hash"), "id_str")
+            found.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema("id_str string, goal boolean, held_in string, copy int, is_notice int").parquet(path)
+
+    def _erase(self, batch: str, touched: DataFrame) -> None:
+        """Rewrite the goal tweets of the batches that hold one deleted by this batch, without it."""
+        deleted = touched.where("goal and is_notice = 1")
         # One row per batch reaches the driver, which lets the scan skip all others.
-        parts = [r.batch for r in self._goal_tweets().join(deleted, "id_str", "left_semi").select("batch").distinct().collect()]
+        parts = deleted.select("held_in", "copy").distinct().collect()
         if not parts:
             return
-        left = self._goal_tweets().where(F.col("batch").isin(parts)).join(deleted, "id_str", "left_anti")
-        # A blank row in each, so that a batch that loses its last tweet is replaced as well.
-        blank = self.spark.createDataFrame([(True, p) for p in parts], "goal boolean, batch string")
-        left.unionByName(blank, allowMissingColumns=True).write.mode("overwrite").parquet(f"{self.folder}/rewrite")
-        self._replace_parts()
-
-    def _replace_parts(self) -> None:
-        """Put the rewritten batches in the place of the stored ones."""
-        rows = self.spark.read.schema(f"{_TWEETS}, batch string").parquet(f"{self.folder}/rewrite")
-        self._write_parts(rows.hint("rebalance", "batch"))
+        if not self._marked("rewritten", batch):
+            held = [(F.col("copy") == c) & F.col("batch").isin([p.held_in for p in parts if p.copy == c]) for c in (0, 1)]
+            left = self._goal_tweets().where(held[0] | held[1]).join(deleted.select("id_str"), "id_str", "left_anti")
+            self._write_parts(left.withColumn("copy", 1 - F.col("copy")).hint("rebalance", "batch"))
+            self._mark("rewritten", batch)
+        # A blank row takes the place of each old copy.
+        blank = self.spark.createDataFrame([(None, True, *p) for p in parts], "id_str string, goal boolean, batch string, copy int")
+        self._write_parts(blank.coalesce(1))
 
     def _write_parts(self, rows: DataFrame) -> None:
-        """Write stored tweets, replacing those of the same batches and kind."""
-        parts = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("goal", "batch")
+        """Write stored tweets, replacing those of the same batches, kind and copy."""
+        parts = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("goal", "batch", "copy")
         parts.parquet(f"{self.folder}/tweets")

@@ -76,6 +76,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file, with its folders, as a mark that a step is done."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p).close()
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Sub-folders of a folder, empty when it does not exist."""
     jvm = spark.sparkContext._jvm

@@ -152,3 +152,67 @@ def test_deleting_a_tweet_without_a_goal_rewrites_nothing(spark, tmp_path):
         files.append({str(f) for f in (tmp_path / "votes/tweets").rglob("*.parquet") if "batch=day-1" in str(f)})
     assert files[0] == files[1] != set()
     assert sorted(map(tuple, store.tweets().select("id_str", "text").collect())) == [("1", "goal Rivera"), ("3", None)]
+
+
+@pytest.mark.parametrize("stop", [None, "touched", "rewritten", "cleared"])
+def test_a_tweet_is_rewritten_once_and_a_stopped_merge_can_be_finished(spark, tmp_path, monkeypatch, stop):
+    """Made-up tweets; the second day deletes one of two goal tweets of the first and repeats the other."""
+    from crowdscore.sources.roster import load_roster
+
+    roster = load_roster(roster_df(spark, INVENTED_ROSTER), 1)
+    folder = tmp_path / "votes"
+    store = PurgedVotes(spark, str(folder), min_votes=1)
+    days = {
+        "day-1": [tweet_line("goal Rivera", id_str="1"), tweet_line("goal Kowal", id_str="2"), tweet_line("lunch", id_str="3")],
+        "day-2": ['{"delete":{"status":{"id_str":"1"}}}', tweet_line("goal Tavo", id_str="2"), tweet_line("goal Tavo", id_str="4")],
+        "day-3": ['{"delete":{"status":{"id_str":"4"}}}', '{"delete":{"status":{"id_str":"5"}}}', tweet_line("goal Tavo", id_str="5")],
+    }
+    batches = {}
+    for n, (day, values) in enumerate(days.items()):
+        lines = [(n * 10 + i, datetime(2031, 7, 3 + n, 6), v) for i, v in enumerate(values)]
+        batches[day] = decode_batch(spark.createDataFrame(lines, "line_id long, received_at timestamp, value string"), roster)
+    store.merge("day-1", batches["day-1"])
+
+    if stop:
+        # The second day writes its new tweets, then those left of the first, then clears the old ones.
+        last, write = ["touched", "rewritten", "cleared"].index(stop) + 1, PurgedVotes._write_parts
+        written = []
+
+        def stopping(self, rows):
+            write(self, rows)
+            written.append(1)
+            if len(written) == last:
+                raise InterruptedError
+
+        with monkeypatch.context() as patched:
+            patched.setattr(PurgedVotes, "_write_parts", stopping)
+            with pytest.raises(InterruptedError):
+                store.merge("day-2", batches["day-2"])
+    assert store.merge("day-2", batches["day-2"])
+
+    def on_disk():
+        """Every text in any file of the store."""
+        files = [spark.read.parquet(str(f)) for f in folder.rglob("*.parquet")]
+        return sorted(r.text for f in files if "text" in f.columns for r in f.where("text is not null").collect())
+
+    assert on_disk() == ["goal Kowal", "goal Tavo"]
+    assert sorted(map(tuple, store.tweets().select("id_str", "player", "batch").collect())) == [
+        ("2", "Jan KOWAL", "day-1"), ("3", None, "day-1"), ("4", "TAVO", "day-2"),
+    ]
+    store.merge("day-3", batches["day-3"])
+    assert on_disk() == ["goal Kowal"] and [tuple(r)[2:] for r in store.scorers().collect()] == [("Jan KOWAL", 1)]
+
+
+def test_batches_without_tweets_and_tweets_without_an_id(spark, tmp_path):
+    """Made-up lines: an empty first batch, then tweets with no id, a repeated one and a notice that names nothing stored."""
+    from crowdscore.sources.roster import load_roster
+
+    roster = load_roster(roster_df(spark, INVENTED_ROSTER), 1)
+    store = PurgedVotes(spark, str(tmp_path / "votes"), min_votes=1)
+    values = [tweet_line("goal Kowal"), tweet_line("goal Rivera", id_str="1"), tweet_line("goal Tavo", id_str="1"), '{"delete":{"status":{"id_str":"7"}}}', None, "{"]
+    for n, lines in enumerate([[], values, values, []]):
+        rows = [(n * 10 + i, datetime(2031, 7, 3 + n, 6), v) for i, v in enumerate(lines)]
+        assert store.merge(f"day-{n}", decode_batch(spark.createDataFrame(rows, "line_id long, received_at timestamp, value string"), roster))
+        if n:
+            assert [tuple(r) for r in store.tweets().select("id_str", "player", "batch").collect()] == [("1", "Ana RIVERA", "day-1")]
+            assert [tuple(r)[2:] for r in store.scorers().collect()] == [("Ana RIVERA", 1)]
